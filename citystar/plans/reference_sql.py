@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what each query returns, over the raw tables registered as views.
+
+These are independent restatements used as test oracles; the queries themselves run on Spark.
+"""
+
+ORACLES: dict[str, str] = {}
