@@ -59,18 +59,18 @@ class Inputs:
     def decoded_arrivals(self) -> DataFrame:
         return immigration.decode_arrivals(self.raw.immigration_records())
 
-    def _lookups(self):
+    def lookups(self):
         return self.raw.transport_modes(), self.raw.visa_types(), self.ports, self.city_dimension
 
     @cached_property
     def arrival_facts(self) -> DataFrame:
-        return immigration.arrival_facts(self.decoded_arrivals, *self._lookups())
+        return immigration.arrival_facts(self.decoded_arrivals, *self.lookups())
 
     @cached_property
     def resolved_arrivals(self) -> DataFrame:
         decoded = immigration.decode_arrivals(self.raw.immigration_records(), keep_raw=True)
-        return immigration.resolve_arrivals(decoded, *self._lookups())
+        return immigration.resolve_arrivals(decoded, *self.lookups())
 
     @cached_property
     def stored_arrivals(self) -> DataFrame:
-        return immigration.stored_arrivals(self.decoded_arrivals, *self._lookups())
+        return immigration.stored_arrivals(self.decoded_arrivals, *self.lookups())

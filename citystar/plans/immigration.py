@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citystar.functions import compact_date, day_offset_date, folder_date, md5_key, truncated
-from citystar.operators import first_failing
+from citystar.operators import first_failing, matched_flag
 from citystar.plans.temperature import first_landing
 from citystar.sources import schemas
 
@@ -92,24 +92,27 @@ def arrival_facts(decoded: DataFrame, modes: DataFrame, visas: DataFrame, ports:
 
 def resolve_arrivals(decoded: DataFrame, modes: DataFrame, visas: DataFrame, ports: DataFrame,
                      cities: DataFrame) -> DataFrame:
-    """Every decoded record with its lookups left-joined and ``reason``: the first failing lookup.
+    """Every decoded record, once, with ``reason``: its first failing lookup, or NULL for facts.
 
-    ``reason`` is NULL for records that become facts (one row per matching city); a record that
-    fails keeps exactly one row.
+    Each test is a membership flag against a distinct key set, so a lookup that repeats a key never
+    repeats a record. A port resolves to a city when any of its rows names a dimension city in the
+    record's address state.
     """
     mode, visa, port, city = _lookups(modes, visas, ports, cities)
-    joined = (decoded.join(mode, decoded["mode_id"] == mode["_mode_id"], "left")
-              .join(visa, F.col("visa_id") == F.col("_visa_id"), "left")
-              .join(port, F.col("port_id") == F.col("_port_id"), "left"))
-    matched = joined.join(city, (F.col("_port_up") == F.col("_city_up"))
-                          & (F.col("address_state") == F.col("_state_up")), "left")
+    resolvable = (port.join(city, F.col("_port_up") == F.col("_city_up"))
+                  .select(F.col("_port_id").alias("port"), F.col("_state_up").alias("state")))
+    flagged = matched_flag(decoded, mode, [(F.col("mode_id"), "_mode_id")], "_has_mode")
+    flagged = matched_flag(flagged, visa, [(F.col("visa_id"), "_visa_id")], "_has_visa")
+    flagged = matched_flag(flagged, port, [(F.col("port_id"), "_port_id")], "_has_port")
+    flagged = matched_flag(flagged, resolvable, [(F.col("port_id"), "port"), (F.col("address_state"), "state")],
+                           "_has_city")
     reason = first_failing([
-        (F.col("_mode_id").isNull(), "no_mode"),
-        (F.col("_visa_id").isNull(), "no_visa"),
-        (F.col("_port_id").isNull(), "no_port"),
-        (F.col("port_city_id").isNull(), "no_city"),
+        (~F.col("_has_mode"), "no_mode"),
+        (~F.col("_has_visa"), "no_visa"),
+        (~F.col("_has_port"), "no_port"),
+        (~F.col("_has_city"), "no_city"),
     ])
-    return matched.withColumn("reason", reason)
+    return flagged.withColumn("reason", reason).drop("_has_mode", "_has_visa", "_has_port", "_has_city")
 
 
 def arrival_rejects(resolved: DataFrame) -> DataFrame:

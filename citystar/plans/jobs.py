@@ -226,10 +226,11 @@ def daily_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     raw = (inputs.raw.immigration_records().select(folder_date(F.col("batch_path")).alias("folder_date"))
            .where(F.col("folder_date").isNotNull()).groupBy("folder_date").agg(F.count(F.lit(1)).alias("n_raw")))
-    resolved = inputs.resolved_arrivals.withColumn("folder_date", folder_date(F.col("batch_path")))
-    rejected = (resolved.where(F.col("reason").isNotNull()).groupBy("folder_date")
+    rejected = (inputs.resolved_arrivals.where(F.col("reason").isNotNull())
+                .groupBy(folder_date(F.col("batch_path")).alias("folder_date"))
                 .agg(F.count(F.lit(1)).alias("n_rejected")))
-    facts = resolved.where(F.col("reason").isNull())
+    facts = (immigration.arrival_facts(inputs.decoded_arrivals, *inputs.lookups(), keep=["batch_path"])
+             .withColumn("folder_date", folder_date(F.col("batch_path"))))
     stored = temperature.first_landing(facts.where(F.col("record_id").isNotNull()))
     per_facts = facts.groupBy("folder_date").agg(
         F.count(F.lit(1)).alias("n_facts"),

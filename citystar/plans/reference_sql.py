@@ -57,7 +57,7 @@ CITY_MEASURES = ("median_age, male_population, female_population, total_populati
                  "foreign_born, household_size")
 
 BASE = f"""
-WITH
+WITH RECURSIVE
 city_rows AS (
   SELECT DISTINCT city, state_code, state, {CITY_MEASURES} FROM demographics),
 numbered_cities AS (
@@ -155,7 +155,24 @@ stored_temperature AS (
   LEFT JOIN (SELECT record_id, min(folder_date) AS first_folder FROM temperature_keyed
              WHERE folder_date IS NOT NULL AND record_id IS NOT NULL GROUP BY record_id) e
     ON k.record_id = e.record_id
-  WHERE k.folder_date IS NOT NULL AND (k.record_id IS NULL OR k.folder_date = e.first_folder))
+  WHERE k.folder_date IS NOT NULL AND (k.record_id IS NULL OR k.folder_date = e.first_folder)),
+arrival_reject_rows AS (
+  SELECT raw_cicid AS cicid, batch_path, raw_i94port AS i94port, raw_i94addr AS i94addr,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM transport_modes m WHERE m.mode_id = d.mode_id) THEN 'no_mode'
+              WHEN NOT EXISTS (SELECT 1 FROM visa_types v WHERE v.visa_id = d.visa_id) THEN 'no_visa'
+              WHEN NOT EXISTS (SELECT 1 FROM ports p WHERE p.port_id = d.port_id) THEN 'no_port'
+              ELSE 'no_city' END AS reason
+  FROM decoded d
+  WHERE NOT EXISTS (SELECT 1 FROM transport_modes m, visa_types v, ports p, city_lookup c
+                    WHERE m.mode_id = d.mode_id AND v.visa_id = d.visa_id AND p.port_id = d.port_id
+                      AND c.up_city = upper(p.port_name) AND c.up_state = d.address_state)),
+airport_reject_rows AS (
+  SELECT airport_id, country, region, city,
+         CASE WHEN country IS DISTINCT FROM 'US' THEN 'not_us' WHEN state_code IS NULL THEN 'no_state_code'
+              ELSE 'no_city' END AS reason
+  FROM (SELECT DISTINCT * FROM airports_parsed) a
+  WHERE country IS DISTINCT FROM 'US' OR state_code IS NULL
+     OR NOT EXISTS (SELECT 1 FROM cities c WHERE c.city = a.city AND c.state_code = a.state_code))
 """
 
 ARRIVAL_COLUMNS = (
@@ -169,6 +186,27 @@ CITY_COLUMNS13 = ("city_id, city, state_code, state, latitude, longitude, median
                   "female_population, total_population, veteran_number, foreign_born, household_size")
 
 
+# Raw tables and their columns, in declared order.
+_RAW_COLUMNS = {
+    "demographics": ["city", "state", "median_age", "male_population", "female_population", "total_population",
+                     "veteran_number", "foreign_born", "household_size", "state_code", "race", "population_by_race"],
+    "temperature_readings": ["record_date", "average_temp", "uncertainty", "city", "country", "latitude",
+                             "longitude", "batch_path"],
+    "airport_codes": ["airport_id", "airport_type", "airport_name", "elevation_in_ft", "continent", "country",
+                      "region", "city", "gps_code", "iata_code", "local_code", "coordinate"],
+    "port_codes": ["port_id", "port"],
+    "country_codes": ["country_code", "country"],
+    "visa_types": ["visa_id", "visa_type"],
+    "transport_modes": ["mode_id", "mode"],
+    "state_codes": ["state_code", "state"],
+    "city_corrections": ["city", "state", "latitude", "longitude"],
+    "immigration_records": ["cicid", "i94yr", "i94mon", "i94cit", "i94res", "i94port", "arrdate", "i94mode",
+                            "i94addr", "depdate", "i94visa", "dtadfile", "visapost", "occup", "entdepa", "entdepd",
+                            "entdepu", "matflag", "biryear", "dtaddto", "insnum", "airline", "admnum", "fltno",
+                            "visatype", "batch_path"],
+}
+
+
 def _q(body: str) -> str:
     return BASE + body
 
@@ -214,14 +252,7 @@ ORACLES: dict[str, str] = {
         "JOIN transport_modes m ON d.mode_id = m.mode_id JOIN visa_types v ON d.visa_id = v.visa_id "
         "JOIN ports p ON d.port_id = p.port_id "
         "JOIN city_lookup c ON c.up_city = upper(p.port_name) AND c.up_state = upper(p.region_code)"),
-    "immigration_rejects": _q(
-        "SELECT raw_cicid AS cicid, batch_path, raw_i94port AS i94port, raw_i94addr AS i94addr, "
-        "CASE WHEN m.mode_id IS NULL THEN 'no_mode' WHEN v.visa_id IS NULL THEN 'no_visa' "
-        "WHEN p.port_id IS NULL THEN 'no_port' ELSE 'no_city' END AS reason "
-        "FROM decoded d LEFT JOIN transport_modes m ON d.mode_id = m.mode_id "
-        "LEFT JOIN visa_types v ON d.visa_id = v.visa_id LEFT JOIN ports p ON d.port_id = p.port_id "
-        "WHERE m.mode_id IS NULL OR v.visa_id IS NULL OR p.port_id IS NULL OR NOT EXISTS ("
-        "SELECT 1 FROM city_lookup c WHERE c.up_city = upper(p.port_name) AND c.up_state = d.address_state)"),
+    "immigration_rejects": _q("SELECT * FROM arrival_reject_rows"),
     "temperature_rejects": _q(
         f"SELECT city, country, latitude, longitude, record_date, batch_path, "
         f"CASE WHEN country IS DISTINCT FROM 'United States' THEN 'not_us' "
@@ -230,12 +261,7 @@ ORACLES: dict[str, str] = {
         f"OR {LON} IS NULL OR NOT EXISTS (SELECT 1 FROM cities c WHERE upper(c.city) = upper(t.city) "
         f"AND c.latitude = {LAT.replace('latitude', 't.latitude')} "
         f"AND c.longitude = {LON.replace('longitude', 't.longitude')})"),
-    "airport_rejects": _q(
-        "SELECT airport_id, country, region, city, CASE WHEN country IS DISTINCT FROM 'US' THEN 'not_us' "
-        "WHEN state_code IS NULL THEN 'no_state_code' ELSE 'no_city' END AS reason "
-        "FROM (SELECT DISTINCT * FROM airports_parsed) a WHERE country IS DISTINCT FROM 'US' "
-        "OR state_code IS NULL OR NOT EXISTS (SELECT 1 FROM cities c WHERE c.city = a.city "
-        "AND c.state_code = a.state_code)"),
+    "airport_rejects": _q("SELECT * FROM airport_reject_rows"),
     "address_port_state_mismatch": _q(
         "SELECT p.port_id, p.region_code, count(i.i94port) AS n_records, "
         "count(i.i94port) FILTER (WHERE i.i94addr IS NULL) AS n_null_state, "
@@ -418,6 +444,43 @@ ORACLES: dict[str, str] = {
         "LEFT JOIN (SELECT port_city_id, count(*) AS n FROM stored_arrivals GROUP BY 1) i ON b.city_id = i.port_city_id "
         "LEFT JOIN (SELECT city_id, avg(average_temp) AS avg_temp, min(record_date) AS first_reading, "
         "max(record_date) AS last_reading FROM stored_temperature GROUP BY 1) t ON b.city_id = t.city_id"),
+    "incremental_city_ids": _q(
+        ", old_rows AS (SELECT DISTINCT city, state_code, state, " + CITY_MEASURES + " FROM demographics "
+        "WHERE regexp_matches(city, '^[A-M]')), "
+        "old_dim AS (SELECT count(*) OVER (ORDER BY state ASC NULLS FIRST, city ASC NULLS FIRST) AS city_id, * "
+        "FROM old_rows), old_ids AS (SELECT state, city, max(city_id) AS city_id FROM old_dim GROUP BY ALL), "
+        "fresh AS (SELECT * FROM city_rows c WHERE NOT EXISTS (SELECT 1 FROM old_ids o WHERE "
+        "c.state IS NOT DISTINCT FROM o.state AND c.city IS NOT DISTINCT FROM o.city)) "
+        "SELECT o.city_id, c.city, c.state_code, c.state, " + ", ".join("c." + m.strip() for m in CITY_MEASURES.split(",")) +
+        " FROM city_rows c JOIN old_ids o ON c.state IS NOT DISTINCT FROM o.state AND c.city IS NOT DISTINCT FROM "
+        "o.city UNION ALL SELECT (SELECT coalesce(max(city_id), 0) FROM old_dim) + count(*) OVER (ORDER BY state "
+        "ASC NULLS FIRST, city ASC NULLS FIRST), city, state_code, state, " + CITY_MEASURES + " FROM fresh"),
+    "ambiguous_city_clusters": _q(
+        ", located AS (SELECT DISTINCT city_id, latitude, longitude FROM enriched_cities "
+        "WHERE latitude IS NOT NULL AND longitude IS NOT NULL), "
+        "links AS (SELECT DISTINCT a.city_id AS u, b.city_id AS v FROM located a JOIN located b "
+        "ON a.latitude = b.latitude AND a.longitude = b.longitude), "
+        "reach(u, v) AS (SELECT u, v FROM links UNION SELECT r.u, l.v FROM reach r JOIN links l ON r.v = l.u) "
+        "SELECT u AS city_id, min(v) AS cluster_id, count(DISTINCT v) AS cluster_size FROM reach GROUP BY u"),
+    "airport_nearest_city": _q(
+        ", unplaced AS (SELECT DISTINCT airport_id, latitude, longitude FROM airports_parsed WHERE airport_id IN "
+        "(SELECT airport_id FROM airport_reject_rows WHERE reason = 'no_city') AND latitude IS NOT NULL "
+        "AND longitude IS NOT NULL), "
+        "pts AS (SELECT DISTINCT city_id, latitude, longitude FROM cities WHERE latitude IS NOT NULL "
+        "AND longitude IS NOT NULL), "
+        "d AS (SELECT u.airport_id, p.city_id, 2 * 6371.0 * asin(sqrt(pow(sin(radians(p.latitude - u.latitude) / 2), 2) "
+        "+ cos(radians(u.latitude)) * cos(radians(p.latitude)) * pow(sin(radians(p.longitude - u.longitude) / 2), 2))) "
+        "AS distance_km FROM unplaced u CROSS JOIN pts p) "
+        "SELECT airport_id, city_id, distance_km FROM (SELECT *, row_number() OVER (PARTITION BY airport_id "
+        "ORDER BY distance_km, city_id) AS r FROM d WHERE distance_km <= 50.0) WHERE r = 1"),
+    "preview_failing_rows": _q(
+        "SELECT CAST(row_number() OVER (ORDER BY reason ASC NULLS FIRST, batch_path ASC NULLS FIRST, cicid ASC "
+        "NULLS FIRST, i94port ASC NULLS FIRST, i94addr ASC NULLS FIRST) AS INTEGER) AS position, cicid, batch_path, "
+        "i94port, i94addr, reason FROM arrival_reject_rows ORDER BY position LIMIT 20"),
+    "raw_null_profile": " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows, "
+        f"count(*) FILTER (WHERE \"{column}\" IS NULL) AS n_null FROM {table}"
+        for table, columns in _RAW_COLUMNS.items() for column in columns),
     "daily_load_reconciliation": _q(
         ", raw AS (SELECT folder_date, count(*) AS n_raw FROM (SELECT "
         f"{_folder('batch_path')} AS folder_date FROM immigration_records) WHERE folder_date IS NOT NULL GROUP BY 1), "
