@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from citystar.functions import iso_weekday
 
-ONE = F.lit(1)
 
 
 def count_by(facts: DataFrame, keys: list[str], name: str = "n_arrivals") -> DataFrame:
-    return facts.groupBy(*keys).agg(F.count(ONE).alias(name))
+    return facts.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def monthly_by_port_city_mode(facts: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def state_rollup(facts: DataFrame, cities: DataFrame) -> DataFrame:
               .withColumnRenamed("city_id", "port_city_id"))
     located = facts.select("port_city_id").join(states, "port_city_id", "left")
     rolled = located.rollup("state_code", "port_city_id").agg(
-        F.count(ONE).alias("n_arrivals"), F.grouping_id().alias("_gid"))
+        F.count(F.lit(1)).alias("n_arrivals"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, F.lit("city")).when(F.col("_gid") == 1, F.lit("state"))
              .otherwise(F.lit("all")))
     return rolled.select(level.alias("level"), "state_code", "port_city_id", "n_arrivals")
@@ -81,7 +80,7 @@ def stay_length(facts: DataFrame) -> DataFrame:
     stay = _stay()
     ok = stay.isNotNull() & (stay >= 0)
     return facts.groupBy("visa_category").agg(
-        F.count(ONE).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("departure_date").isNull()).cast("bigint").alias("n_open"),
         F.count_if(stay < 0).cast("bigint").alias("n_negative"),
         F.count_if(ok).cast("bigint").alias("n_stays"),
@@ -94,7 +93,7 @@ def stay_length(facts: DataFrame) -> DataFrame:
 def overstays(facts: DataFrame) -> DataFrame:
     checked = F.col("admission_date").isNotNull() & F.col("departure_date").isNotNull()
     out = facts.groupBy("visa_type").agg(
-        F.count(ONE).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.count_if(checked).cast("bigint").alias("n_checked"),
         F.count_if(checked & (F.col("departure_date") > F.col("admission_date"))).cast("bigint")
         .alias("n_overstays"),
@@ -111,7 +110,7 @@ def age_bands(facts: DataFrame) -> DataFrame:
 
 def visa_mode_cube(facts: DataFrame) -> DataFrame:
     cube = facts.cube("visa_category", "transportation_mode").agg(
-        F.count(ONE).alias("n_arrivals"),
+        F.count(F.lit(1)).alias("n_arrivals"),
         F.grouping("visa_category").alias("_gv"), F.grouping("transportation_mode").alias("_gm"))
     return cube.select("visa_category", "transportation_mode", (F.col("_gv") == 0).alias("by_visa"),
                        (F.col("_gm") == 0).alias("by_mode"), "n_arrivals")
@@ -197,7 +196,7 @@ def approx_travellers(facts: DataFrame, exact_below: int = 200) -> DataFrame:
     """
     keys = ["port_city_id", "record_year", "record_month"]
     sketched = facts.groupBy(*keys).agg(
-        F.count(ONE).alias("n_arrivals"),
+        F.count(F.lit(1)).alias("n_arrivals"),
         F.hll_sketch_estimate(F.hll_sketch_agg("admission_number", 14)).alias("_estimate"))
     small = sketched.where(F.col("_estimate") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
     in_small = None
@@ -207,7 +206,7 @@ def approx_travellers(facts: DataFrame, exact_below: int = 200) -> DataFrame:
     small_rows = facts.join(small, in_small, "left_semi")
     exact = (small_rows.where(F.col("admission_number").isNotNull())
              .select(*keys, "admission_number").distinct()
-             .groupBy(*keys).agg(F.count(ONE).alias("_exact"))
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
              .withColumnsRenamed({k: f"_{k}" for k in keys}))
     cond = None
     for k in keys:
@@ -224,7 +223,7 @@ def approx_stay_quantiles(facts: DataFrame, accuracy: int = 1000) -> DataFrame:
     stay = _stay()
     stays = facts.where(stay.isNotNull() & (stay >= 0)).withColumn("_stay", stay)
     q = stays.groupBy("visa_category").agg(
-        F.count(ONE).alias("n_stays"),
+        F.count(F.lit(1)).alias("n_stays"),
         F.percentile_approx("_stay", [0.5, 0.9], accuracy).alias("_q"))
     return q.select("visa_category", "n_stays", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"))

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from citystar.functions import folder_date, port_region, state_from_region
 
-ONE = F.lit(1)
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: all rows and NULL rows. One scan per table, one aggregate each."""
     parts = []
     for name, df in tables.items():
-        counts = df.agg(F.count(ONE).alias("_rows"),
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"),
                         *[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in df.columns])
         long = counts.unpivot(["_rows"], df.columns, "column_name", "n_null")
         parts.append(long.select(F.lit(name).alias("table_name"), "column_name",
@@ -36,15 +35,15 @@ def unknown_state_codes(state_codes: DataFrame, demographics: DataFrame, airport
     ])
     known = state_codes.select(F.col("state_code").alias("code")).distinct()
     return (used.where(F.col("code").isNotNull()).join(known, "code", "left_anti")
-            .groupBy("source", "code").agg(F.count(ONE).alias("n_rows")))
+            .groupBy("source", "code").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def folder_volumes(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and distinct rows per landed file (``batch_path``) of each source."""
     parts = []
     for name, df in tables.items():
-        rows = df.groupBy("batch_path").agg(F.count(ONE).alias("n_rows"))
-        distinct = (df.distinct().groupBy("batch_path").agg(F.count(ONE).alias("n_distinct"))
+        rows = df.groupBy("batch_path").agg(F.count(F.lit(1)).alias("n_rows"))
+        distinct = (df.distinct().groupBy("batch_path").agg(F.count(F.lit(1)).alias("n_distinct"))
                     .withColumnRenamed("batch_path", "_path"))
         joined = rows.join(distinct, F.col("batch_path").eqNullSafe(F.col("_path")))
         parts.append(joined.select(F.lit(name).alias("source"), "batch_path",
@@ -67,9 +66,9 @@ def city_profiles(cities: DataFrame, races: DataFrame, airports: DataFrame, arri
     zero = F.lit(0).cast("bigint")
     base = cities.groupBy("city_id").agg(F.min("city").alias("city"), F.min("state").alias("state"),
                                          F.max("total_population").alias("total_population"))
-    n_races = races.groupBy("city_id").agg(F.count(ONE).alias("n_races"))
+    n_races = races.groupBy("city_id").agg(F.count(F.lit(1)).alias("n_races"))
     n_airports = airports.groupBy("city_id").agg(F.count_distinct("airport_id").alias("n_airports"))
-    n_arrivals = arrivals.groupBy(F.col("port_city_id").alias("city_id")).agg(F.count(ONE).alias("n_arrivals"))
+    n_arrivals = arrivals.groupBy(F.col("port_city_id").alias("city_id")).agg(F.count(F.lit(1)).alias("n_arrivals"))
     temps = temperature.groupBy("city_id").agg(F.avg("average_temp").alias("avg_temp"),
                                                F.min("record_date").alias("first_reading"),
                                                F.max("record_date").alias("last_reading"))
