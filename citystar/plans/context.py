@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citystar.operators import apply_corrections
 from citystar.plans import airports, cities, codes, immigration, temperature
+from citystar.session import new_work_dir
 from citystar.sources import RawInputs, schemas
 
 
@@ -31,9 +32,17 @@ class Inputs:
 
     @cached_property
     def city_dimension(self) -> DataFrame:
+        """The corrected city dimension, stored once and read back.
+
+        Like the stored warehouse dimension the fact loads read, the copy has a known file size,
+        so joins against it are planned as broadcasts exactly when it is small enough
+        (``spark.sql.autoBroadcastJoinThreshold``), and its lineage stays out of every fact query.
+        """
         corrected = apply_corrections(self.enriched_cities, self.raw.city_corrections(), ["city", "state"],
                                       ["latitude", "longitude"])
-        return corrected.select(*schemas.DIMENSION_CITIES.names)
+        path = f"{new_work_dir(self.spark, 'inputs')}/dimension_cities"
+        corrected.select(*schemas.DIMENSION_CITIES.names).write.parquet(path)
+        return self.spark.read.schema(schemas.DIMENSION_CITIES).parquet(path)
 
     @cached_property
     def ports(self) -> DataFrame:

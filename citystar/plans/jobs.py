@@ -400,3 +400,19 @@ def city_profile(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return audits.city_profiles(inputs.city_dimension, inputs.race_facts, inputs.airport_facts,
                                 inputs.stored_arrivals, inputs.stored_temperature)
+
+
+# ---- forecasts and models --------------------------------------------------------------------
+
+def forecast_monthly_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Next three months of arrivals per port city, from a linear trend of its monthly history."""
+    from citystar.plans import forecast
+
+    return forecast.linear_trend_forecast(forecast.monthly_history(Inputs(spark, root).stored_arrivals))
+
+
+def predict_overstay_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Overstay probability of each open stored arrival, learned from closed ones."""
+    from citystar.plans import risk
+
+    return risk.score_open_records(Inputs(spark, root).stored_arrivals)
