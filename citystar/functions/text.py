@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,4 +21,4 @@ def piece(col: Column, separator: str, index: int) -> Column:
 
     A missing piece is NULL, unlike ``split_part``, which gives an empty string.
     """
-    return F.get(F.split(col, "\\" + separator if separator in ".|*+?()[]{}^$\\" else separator), index)
+    return F.get(F.split(col, re.escape(separator)), index)
