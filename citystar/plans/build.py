@@ -1,8 +1,8 @@
 """Storing the dimension and snapshot tables, with their read-back checks.
 
 Each ``store_*`` step writes one table into a ``Warehouse``, reads it back and fails when it came
-back empty (or with NULL ids for the city dimension). It returns a review report of repeated keys,
-which is informative and never fails the step.
+back empty (or with NULL ids for the city dimension). Keys that repeat are stored as a review
+report under ``_reports/`` and returned; they never fail the step.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ def store_table(warehouse: Warehouse, name: str, rows: DataFrame, unique_key: li
         checks.append(check_not_null(stored, not_null, name))
     gate(combine(*checks))
     if unique_key:
-        return groups_with_more_than(stored, unique_key, 1)
+        repeated = groups_with_more_than(stored, unique_key, 1)
+        return warehouse.replace_side(f"_reports/{name}_repeated_{'_'.join(unique_key)}.parquet", repeated)
     return None
 
 

@@ -183,3 +183,21 @@ def unmatched_ports(ports: DataFrame, cities: DataFrame, raw: DataFrame) -> Data
     return (unmatched.join(uses, unmatched["port_id"] == uses["_port"], "left")
             .select("port_id", "port_name", "region_code",
                     F.coalesce("n_records", F.lit(0).cast("bigint")).alias("n_records")))
+
+
+def resolution_by_rule(decoded: DataFrame, modes: DataFrame, visas: DataFrame, ports: DataFrame,
+                       cities: DataFrame) -> DataFrame:
+    """Facts per port and port city under each city rule: the address state and the port's region.
+
+    A port whose rows land on different cities under the two rules shows one row per city with
+    the two counts side by side (0 where a rule never picks that city).
+    """
+    def per_city(state_from: str, name: str) -> DataFrame:
+        facts = arrival_facts(decoded, modes, visas, ports, cities, state_from=state_from, keep=["port_id"])
+        return facts.groupBy("port_id", "port_city_id").agg(F.count(F.lit(1)).alias(name))
+
+    zero = F.lit(0).cast("bigint")
+    joined = per_city("address", "n_by_address").join(per_city("port", "n_by_region"),
+                                                       ["port_id", "port_city_id"], "full")
+    return joined.select("port_id", "port_city_id", F.coalesce("n_by_address", zero).alias("n_by_address"),
+                         F.coalesce("n_by_region", zero).alias("n_by_region"))

@@ -160,7 +160,10 @@ def immigration_by_port_region(spark: SparkSession, root: str) -> DataFrame:
 # ---- rejects and reviews ---------------------------------------------------------------------
 
 def immigration_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return immigration.arrival_rejects(Inputs(spark, root).resolved_arrivals)
+    """Raw arrival records the load drops, stored beside the fact table and read back."""
+    wh = _warehouse(spark, "immigration-rejects")
+    rejects = immigration.arrival_rejects(Inputs(spark, root).resolved_arrivals)
+    return wh.replace_side("immigration/rejected_records.parquet", rejects)
 
 
 def temperature_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +183,7 @@ def preview_failing_rows(spark: SparkSession, root: str, n: int = 20) -> DataFra
     ``n`` rows per task reach the final merge.
     """
     order = [F.col(c).asc_nulls_first() for c in ("reason", "batch_path", "cicid", "i94port", "i94addr")]
-    top = immigration_rejects(spark, root).orderBy(*order).limit(n)
+    top = immigration.arrival_rejects(Inputs(spark, root).resolved_arrivals).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order))
                       .cast("int").alias("position"), "cicid", "batch_path", "i94port", "i94addr", "reason")
 
@@ -416,3 +419,9 @@ def predict_overstay_risk(spark: SparkSession, root: str) -> DataFrame:
     from citystar.plans import risk
 
     return risk.score_open_records(Inputs(spark, root).stored_arrivals)
+
+
+def port_city_resolution_by_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival facts per port and city under the address-state rule and the port-region rule."""
+    inputs = Inputs(spark, root)
+    return immigration.resolution_by_rule(inputs.decoded_arrivals, *inputs.lookups())

@@ -481,6 +481,14 @@ ORACLES: dict[str, str] = {
         f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows, "
         f"count(*) FILTER (WHERE \"{column}\" IS NULL) AS n_null FROM {table}"
         for table, columns in _RAW_COLUMNS.items() for column in columns),
+    "port_city_resolution_by_rule": _q(
+        ", by_rule AS (SELECT d.port_id, c.city_id AS port_city_id, c.up_state = d.address_state AS by_address, "
+        "c.up_state = upper(p.region_code) AS by_region FROM decoded d "
+        "JOIN transport_modes m ON d.mode_id = m.mode_id JOIN visa_types v ON d.visa_id = v.visa_id "
+        "JOIN ports p ON d.port_id = p.port_id JOIN city_lookup c ON c.up_city = upper(p.port_name) "
+        "AND (c.up_state = d.address_state OR c.up_state = upper(p.region_code))) "
+        "SELECT port_id, port_city_id, count(*) FILTER (WHERE by_address) AS n_by_address, "
+        "count(*) FILTER (WHERE by_region) AS n_by_region FROM by_rule GROUP BY port_id, port_city_id"),
     "daily_load_reconciliation": _q(
         ", raw AS (SELECT folder_date, count(*) AS n_raw FROM (SELECT "
         f"{_folder('batch_path')} AS folder_date FROM immigration_records) WHERE folder_date IS NOT NULL GROUP BY 1), "

@@ -92,6 +92,16 @@ class Warehouse:
         (_writer(df.select(*spec.schema.names), spec.partition_by)
          .mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name)))
 
+    def side_path(self, relative: str) -> str:
+        """Path of a side table (reports, rejects) stored under the warehouse root."""
+        return f"{self.root}/{relative}"
+
+    def replace_side(self, relative: str, df: DataFrame) -> DataFrame:
+        """Replace a side table and return it read back."""
+        path = self.side_path(relative)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` under the table's partitioning; earlier rows stay untouched."""
         spec = TABLES[name]
