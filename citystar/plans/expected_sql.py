@@ -1,6 +1,6 @@
 """DuckDB SQL stating what each query returns, over the raw tables registered as views.
 
-These are independent restatements used as test oracles; the queries themselves run on Spark.
+These are independent restatements that the tests compare the Spark queries with.
 Every oracle starts from one chain of common table expressions (the city dimension, the port
 dimension, the facts and the stored facts), and DuckDB evaluates only the parts a query uses.
 """
@@ -211,7 +211,7 @@ def _q(body: str) -> str:
     return BASE + body
 
 
-ORACLES: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "decode_immigration_fields": _q(
         "SELECT record_id, original_id, record_date, record_year, record_month, ins_num, admission_number, "
         "admission_date, country_of_citizen_code, country_of_resident_code, port_id, address_state, mode_id, "

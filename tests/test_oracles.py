@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from citystar.plans import jobs
-from citystar.plans.reference_sql import ORACLES
+from citystar.plans.expected_sql import EXPECTED_SQL
 from tests.compare import compare, data_dir
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_query_matches_sql(spark, name):
     folder = data_dir("sf0.01")
-    assert compare(getattr(jobs, name)(spark, folder), ORACLES[name], folder) == []
+    assert compare(getattr(jobs, name)(spark, folder), EXPECTED_SQL[name], folder) == []
 
 
 @pytest.mark.parametrize("name", ["immigration_rejects", "build_city_dimension", "load_immigration_facts",
@@ -20,4 +20,4 @@ def test_query_matches_sql(spark, name):
                                   "conflicting_city_measures", "landing_folder_volumes"])
 def test_query_matches_sql_on_dirty_rows(spark, test_data_dir, name):
     folder = f"{test_data_dir}/odd"
-    assert compare(getattr(jobs, name)(spark, folder), ORACLES[name], folder) == []
+    assert compare(getattr(jobs, name)(spark, folder), EXPECTED_SQL[name], folder) == []
