@@ -32,11 +32,23 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/citystar/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(app: str = "citystar", master: str | None = None) -> SparkSession:
-    """A session with adaptive execution on, for command-line runs."""
+def build_session(app: str = "citystar", master: str | None = None,
+                  shuffle_partitions: int = 2000) -> SparkSession:
+    """A session tuned for large inputs, for command-line runs.
+
+    Shuffles start wide (``shuffle_partitions``) and adaptive execution coalesces them to about
+    128 MiB each, so the same jobs size themselves on a small test set and on a large cluster;
+    skewed join partitions are split, and hot partition values of rebalanced writes are spread
+    over several files. Input splits are 256 MiB.
+    """
     builder = (SparkSession.builder.appName(app)
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               .config("spark.sql.files.maxPartitionBytes", "256m")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if master or not os.environ.get("SPARK_MASTER"):
