@@ -138,8 +138,12 @@ def load_new_day(wh: Warehouse, landing_root: str, progress_root: str, load: Fac
 
 
 def catch_up(wh: Warehouse, landing_root: str, progress_root: str, load: FactLoad,
-             max_files_per_batch: int | None = None) -> DataFrame:
-    """Store every landed file not loaded before, then stop; return the stored fact table."""
+             max_files_per_batch: int | None = 1000) -> DataFrame:
+    """Store every landed file not loaded before, then stop; return the stored fact table.
+
+    A long backlog is cut into micro-batches of at most ``max_files_per_batch`` files, taken in
+    landing order, so no single batch has to hold months of data.
+    """
     spark = wh.spark
     state = LoadState(spark, progress_root, load)
 
