@@ -8,8 +8,9 @@ table partitioned by batch label, then appends those facts to the partitioned fa
 * the decision for a batch is made once: a replay after a failure reuses it;
 * a replayed append is skipped when its facts already reached the fact table (a Parquet append
   commits whole or not at all), so no folder is ever stored twice;
-* the staging table doubles as the compact history of stored record ids and their folders, so
-  the "earlier folder" test reads two narrow columns instead of the whole fact table.
+* the staging table doubles as the compact history of stored record ids and their folders,
+  partitioned by record month, so the "earlier folder" test reads two narrow columns of the
+  months a batch touches instead of the whole fact table.
 
 The catch-up load runs this step inside Structured Streaming: a file stream over the landing root
 with ``availableNow`` reads only files not seen before, and its checkpoint keeps the progress, so
@@ -74,12 +75,24 @@ class LoadState:
     def rejects_path(self, label: str) -> str:
         return f"{self.root}/rejected/batch={label}"
 
-    def history(self, exclude: str) -> DataFrame | None:
-        """``(record_id, folder_date)`` stored by every other batch."""
+    def history(self, exclude: str, months: list | None = None) -> DataFrame | None:
+        """``(record_id, folder_date)`` stored by every other batch, optionally for some record months.
+
+        A record id is a hash of a fixed-width record date followed by an id, so equal ids imply
+        equal record dates: only the record months present in a batch can hold its earlier copies.
+        The staged table is partitioned by record month, so the months filter prunes whole folders
+        and a daily batch reads recent history rather than all of it.
+        """
         if not readable(self.spark, self.staged_root):
             return None
-        staged = self.spark.read.parquet(self.staged_root)
-        return staged.where(F.col("batch") != exclude).select("record_id", "folder_date")
+        staged = self.spark.read.parquet(self.staged_root).where(F.col("batch") != exclude)
+        if months is not None:
+            known = [m for m in months if m is not None]
+            cond = F.col("key_month").isin(known) if known else F.lit(False)
+            if len(known) < len(months):
+                cond = cond | F.col("key_month").isNull()
+            staged = staged.where(cond)
+        return staged.select("record_id", "folder_date")
 
     def staged(self) -> DataFrame:
         """Every stored fact with its folder date and batch label."""
@@ -103,13 +116,17 @@ def store_batch(wh: Warehouse, state: LoadState, batch: DataFrame, label: str) -
             (facts.where(F.col("record_id").isNull()).select(*fact_cols, "folder_date")
              .write.mode("overwrite").parquet(state.rejects_path(label)))
             facts = facts.where(F.col("record_id").isNotNull())
-        decided = temperature.first_landing(facts)
-        history = state.history(exclude=label)
+        decided = temperature.first_landing(facts).withColumn("key_month", F.trunc("record_date", "month"))
+        # The distinct record months of the batch's facts: a short list (bounded by the calendar),
+        # read once to prune the history scan.
+        months = [r[0] for r in facts.select(F.trunc("record_date", "month")).distinct().collect()]
+        history = state.history(exclude=label, months=months)
         if history is not None:
             earlier = history.withColumnsRenamed({"record_id": "_rid", "folder_date": "_fd"})
             decided = decided.join(earlier, (F.col("record_id") == F.col("_rid"))
                                    & (F.col("_fd") <= F.col("folder_date")), "left_anti")
-        decided.select(*fact_cols, "folder_date").write.mode("overwrite").parquet(path)
+        (decided.select(*fact_cols, "folder_date", "key_month")
+         .write.mode("overwrite").partitionBy("key_month").parquet(path))
     stored = spark.read.parquet(path)
     if replay and wh.exists(load.table):
         present = stored.select("record_id").join(wh.read(load.table).select("record_id"), "record_id",

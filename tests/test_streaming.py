@@ -172,3 +172,16 @@ def test_reading_dedup_keeps_first_folder(spark, world, tmp_path):
     out = trackers.dedup_readings(spark, landing, str(tmp_path / "d"))
     assert rows(out, "record_date", "first_folder_date") == [
         (dt.date(2013, 8, 1), DAYS[0]), (dt.date(2013, 9, 1), DAYS[2])]
+
+
+def test_history_reads_only_the_batch_months(spark, world, tmp_path):
+    wh, progress = fresh(spark, world, str(tmp_path))
+    landing = str(tmp_path / "landing")
+    land(spark, landing, "immigration_records", ARRIVALS, DAYS)
+    loads.catch_up(wh, landing, progress, loads.IMMIGRATION)
+    state = loads.LoadState(spark, progress, loads.IMMIGRATION)
+    assert state.history(exclude="none", months=[dt.date(2016, 6, 1)]).count() == 0
+    july = state.history(exclude="none", months=[dt.date(2016, 7, 1)])
+    assert july.count() == 6
+    plan = july._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "key_month" in plan
