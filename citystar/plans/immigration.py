@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citystar.functions import compact_date, day_offset_date, folder_date, md5_key, truncated
-from citystar.operators import first_failing, matched_flag
-from citystar.plans.temperature import first_landing
+from citystar.operators import first_failing, first_landing, matched_flag
 from citystar.sources import schemas
 
 DECODED_COLUMNS = [

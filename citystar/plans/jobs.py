@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citystar.functions import folder_date
-from citystar.operators import check_overlap, gate
+from citystar.operators import check_overlap, first_landing, gate
 from citystar.plans import airports, arrivals, audits, build, cities, codes, immigration, temperature
 from citystar.plans.context import Inputs
 from citystar.session import new_work_dir
@@ -234,7 +234,7 @@ def daily_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n_rejected")))
     facts = (immigration.arrival_facts(inputs.decoded_arrivals, *inputs.lookups(), keep=["batch_path"])
              .withColumn("folder_date", folder_date(F.col("batch_path"))))
-    stored = temperature.first_landing(facts.where(F.col("record_id").isNotNull()))
+    stored = first_landing(facts.where(F.col("record_id").isNotNull()))
     per_facts = facts.groupBy("folder_date").agg(
         F.count(F.lit(1)).alias("n_facts"),
         F.count_if(F.col("record_id").isNull()).cast("bigint").alias("n_no_key"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citystar.functions import folder_date, latitude_from_text, longitude_from_text, md5_key
-from citystar.operators import first_failing, matched_flag
+from citystar.operators import first_failing, first_landing, matched_flag
 from citystar.plans.airports import is_exactly
 from citystar.sources import schemas
 
@@ -58,23 +58,6 @@ def temperature_rejects(readings: DataFrame, cities: DataFrame) -> DataFrame:
             .select("city", "country", "latitude", "longitude", "record_date", "batch_path", "reason"))
 
 
-def first_landing(facts: DataFrame, key: str = "record_id") -> DataFrame:
-    """Keep the facts landed in their key's earliest folder (``folder_date`` column).
-
-    Facts without a folder date never landed and are left out; facts with a NULL key cannot match
-    an earlier one and stay. The earliest folder per key is a partial aggregation followed by a
-    join, so a key repeated on a third of the rows is combined map-side and the join's skewed
-    partition is split by adaptive execution, never gathered into one task.
-    """
-    landed = facts.where(F.col("folder_date").isNotNull())
-    earliest = (landed.where(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.min("folder_date").alias("_first_folder"))
-                .withColumnRenamed(key, "_first_key"))
-    joined = landed.join(earliest, landed[key] == earliest["_first_key"], "left")
-    return (joined.where(F.col("_first_key").isNull() | (F.col("folder_date") == F.col("_first_folder")))
-            .drop("_first_key", "_first_folder"))
-
-
 def stored_temperature(readings: DataFrame, cities: DataFrame, with_folder: bool = False) -> DataFrame:
     """The temperature facts a complete catch-up over every landed folder stores."""
     facts = (temperature_facts(readings, cities, keep=["batch_path"])

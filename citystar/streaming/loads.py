@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citystar.functions import folder_date
-from citystar.operators import check_overlap, gate
+from citystar.operators import check_overlap, first_landing, gate
 from citystar.plans import immigration, temperature
 from citystar.sources import Warehouse, schemas
 from citystar.streaming.landing import read_landed, readable, stream_landed
@@ -116,7 +116,7 @@ def store_batch(wh: Warehouse, state: LoadState, batch: DataFrame, label: str) -
             (facts.where(F.col("record_id").isNull()).select(*fact_cols, "folder_date")
              .write.mode("overwrite").parquet(state.rejects_path(label)))
             facts = facts.where(F.col("record_id").isNotNull())
-        decided = temperature.first_landing(facts).withColumn("key_month", F.trunc("record_date", "month"))
+        decided = first_landing(facts).withColumn("key_month", F.trunc("record_date", "month"))
         # The distinct record months of the batch's facts: a short list (bounded by the calendar),
         # read once to prune the history scan.
         months = [r[0] for r in facts.select(F.trunc("record_date", "month")).distinct().collect()]
