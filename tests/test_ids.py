@@ -11,9 +11,13 @@ from hypothesis import strategies as st
 from citystar.operators import assign_positions, extend_positions
 
 
+def sort_key(k):
+    """NULLs first, then binary (code point) order."""
+    return (k is not None, k)
+
+
 def brute_force(keys):
-    order = lambda k: (k is not None, k)
-    return [sum(1 for other in keys if order(other) <= order(k)) for k in keys]
+    return [sum(1 for other in keys if sort_key(other) <= sort_key(k)) for k in keys]
 
 
 def positions(spark, keys, buckets=None, partitions=3):
