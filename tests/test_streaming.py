@@ -142,6 +142,9 @@ def test_trackers(spark, world, tmp_path):
     landing = str(tmp_path / "landing")
     land(spark, landing, "immigration_records", ARRIVALS, DAYS[:2])
     loads.catch_up(wh, landing, progress, loads.IMMIGRATION)
+    # The trackers run after each load; the second run resumes from their checkpoints.
+    trackers.first_seen_travellers(spark, progress, str(tmp_path / "seen"))
+    trackers.weekly_windows(spark, progress, str(tmp_path / "weekly"))
     land(spark, landing, "immigration_records", ARRIVALS, DAYS[2:])
     loads.catch_up(wh, landing, progress, loads.IMMIGRATION)
 
