@@ -8,7 +8,8 @@ A plain ``count(*) OVER (ORDER BY key)`` sends every row to one task. Here the r
 reduced to one row per distinct key with its multiplicity, range-partitioned on the key into
 ordered buckets, numbered inside each bucket, and shifted by the total of all earlier buckets.
 The only single-task step works on one row per bucket, so its size is bounded by the bucket
-count, not by the data. Range partitioning samples the keys, so a hot leading key (one state
+count, not by the data. The bucketed keys are checkpointed to the shared folder, so bucket
+assignment happens exactly once. Range partitioning samples the keys, so a hot leading key (one state
 with a third of the cities) is split across buckets rather than landing in one task.
 """
 
@@ -19,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citystar.session import shared_dir
+
 
 def null_safe_equal(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -35,8 +38,12 @@ def key_positions(df: DataFrame, keys: list[str], name: str, offset: Column | in
     """One row per distinct key of ``df`` with ``name`` = offset + rows with key at or before it."""
     order = [F.col(k).asc_nulls_first() for k in keys]
     weights = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_weight"))
+    # The bucket of each key is fixed once by a reliable checkpoint (one row per key), so the two
+    # reads below - bucket totals and in-bucket numbers - always see the same bucket boundaries,
+    # whatever is recomputed after a lost executor.
+    shared_dir(df.sparkSession)
     ranged = (weights.repartitionByRange(_bucket_count(df, buckets), *order)
-              .withColumn("_bucket", F.spark_partition_id()))
+              .withColumn("_bucket", F.spark_partition_id())).checkpoint()
     inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     numbered = ranged.withColumn("_running", F.sum("_weight").over(inside))

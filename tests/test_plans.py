@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from citystar.plans import jobs
@@ -20,9 +22,11 @@ def test_no_python_and_no_cartesian(spark, test_data_dir, name):
         assert bad not in text
 
 
-def test_ids_use_range_buckets(spark, test_data_dir):
+def test_ids_number_rows_inside_buckets(spark, test_data_dir):
     text = plan(jobs.assign_city_ids(spark, f"{test_data_dir}/sf0.001"))
-    assert "rangepartitioning" in text.lower()
+    # The running count is a window partitioned by bucket, over checkpointed bucketed keys.
+    assert re.search(r"windowspecdefinition\(_bucket#\d+, ", text)
+    assert "ExistingRDD" in text
 
 
 def test_raw_scans_are_pruned_and_filtered(spark, test_data_dir):
