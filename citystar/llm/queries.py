@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citystar.llm.digest_cache import count_tokens
+from citystar.llm.mixing import mix, write_sizes
+from citystar.llm.packing import pack_documents
+from citystar.llm.quality import judge
 from citystar.llm.token_files import read_token_files, write_token_files
 from citystar.llm.tokens import tokenizer_file
 from citystar.session import new_work_dir
@@ -31,3 +34,20 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
     counts = count_tokens(_table(spark, root, "documents"), new_work_dir(spark, "token-counts"), tokenizer_file("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens."""
+    return pack_documents(_table(spark, root, "documents"), new_work_dir(spark, "packing"), tokenizer_file("word_bpe_49k.json"), end_id=0)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measure every document and judge it by its language's and source's own thresholds."""
+    return judge(_table(spark, root, "documents"), new_work_dir(spark, "quality"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    work_dir = new_work_dir(spark, "mixing")
+    sizes = write_sizes(_table(spark, root, "documents"), f"{work_dir}/sizes")
+    return mix(sizes, work_dir).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
