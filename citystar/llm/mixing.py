@@ -6,7 +6,9 @@ while it keeps each source's expected words and documents: three undecided docum
 along the direction that changes neither total, until one of them reaches 0 or 1. That needs three
 documents of a source in memory, so each task streams its share of all sources. What the tasks leave
 open, two documents for each source and task, is streamed again for each source, and the last two are
-set so that the words come nearest to the target. Long documents go first, so the last ones are short.
+set so that the words come nearest to the target. Long documents go first. One that is far longer than those after
+it can't be balanced by them while the number of documents stays; it is decided by its chance, and the
+shorter ones' chances make up for the words.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Documents that a task decides on, about.
 DECIDED_TOGETHER = 10_000
+#: Times the length of a document from which another is too long to be balanced by it.
+FAR_LONGER = 3
 _EVEN = 1e-9
 UNIT = "doc_id long, source string, size long, weight long, chance double"
 
@@ -70,9 +74,15 @@ def _move(units: list[list], rng: random.Random) -> None:
             u[-1] = float(round(u[-1]))
 
 
-def _land(units: list[list]) -> None:
+def _draw(unit: list, rng: random.Random) -> float:
+    """Decide one unit by its chance; returns the words then missing."""
+    chance, unit[-1] = unit[-1], float(rng.random() < unit[-1])
+    return (chance - unit[-1]) * unit[-2]
+
+
+def _land(units: list[list], missing: float) -> None:
     """Set the last one or two units so that the words come nearest to what was expected."""
-    expected = sum(u[-1] * u[-2] for u in units)
+    expected = missing + sum(u[-1] * u[-2] for u in units)
     choices = range(1 << len(units))
     best = min(choices, key=lambda c: (abs(expected - sum(u[-2] for k, u in enumerate(units) if c >> k & 1)), c))
     for k, u in enumerate(units):
@@ -82,6 +92,7 @@ def _land(units: list[list]) -> None:
 def _decide(batches: Iterator[pa.RecordBatch], last: bool, seed: int) -> Iterator[pa.RecordBatch]:
     """Stream units (doc_id, source, size, weight, chance); chances of 0 and 1 are decided."""
     waiting: dict[str | None, list[list]] = defaultdict(list)
+    missing: dict[str | None, float] = defaultdict(float)
     rng, schema = random.Random(seed), None
     for batch in batches:
         schema, done = batch.schema, []
@@ -89,8 +100,20 @@ def _decide(batches: Iterator[pa.RecordBatch], last: bool, seed: int) -> Iterato
             if unit[-1] in (0.0, 1.0):
                 done.append(unit)
                 continue
-            held = waiting[unit[1]]
-            held.append(list(unit))
+            unit, held, source = list(unit), waiting[unit[1]], unit[1]
+            if not unit[-2]:
+                _draw(unit, rng)
+                done.append(unit)
+                continue
+            for long in [u for u in held if u[-2] > FAR_LONGER * unit[-2]]:
+                missing[source] += _draw(long, rng)
+                held.remove(long)
+                done.append(long)
+            if missing[source]:
+                chance = unit[-1]
+                unit[-1] = min(max(chance + missing[source] / unit[-2], chance / 2), (1 + chance) / 2)
+                missing[source] -= (unit[-1] - chance) * unit[-2]
+            held.append(unit)
             if len(held) == 3:
                 _move(held, rng)
                 done += [u for u in held if u[-1] in (0.0, 1.0)]
@@ -98,8 +121,8 @@ def _decide(batches: Iterator[pa.RecordBatch], last: bool, seed: int) -> Iterato
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*done, strict=True), schema, strict=True)], schema=schema)
     if last:
-        for held in waiting.values():
-            _land(held)
+        for source, held in waiting.items():
+            _land(held, missing[source])
     if rest := [u for held in waiting.values() for u in held]:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rest, strict=True), schema, strict=True)], schema=schema)
 

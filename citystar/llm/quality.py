@@ -50,12 +50,12 @@ def text_counts(docs: DataFrame) -> DataFrame:
     occur twice or more in the text).
     """
     text = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    length = lambda without: F.length("text") - F.length(F.translate("text", without, ""))
     split = text.select(
-        "doc_id", "lang", "source", F.length(F.translate("text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-        length("#*$%&|<>").cast("long").alias("n_symbols"), length("!").cast("long").alias("n_marks"),
-        F.filter(F.split("text", "\n"), lambda line: F.translate(line, " \t\x0b\x0c\r", "") != "").alias("lines"),
-        F.transform(F.filter(F.split("text", SPACE), lambda w: w != ""), lambda w: F.xxhash64(w)).alias("words"))
+        "doc_id", "lang", "source", F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.regexp_count("text", F.lit("!")).cast("long").alias("n_marks"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        F.filter(F.split("text", SPACE), lambda w: w != "").alias("words"))
+    split = split.withColumns({"word_chars": F.length(F.array_join("words", "")).cast("long"), "words": F.transform("words", lambda w: F.xxhash64(w))})
     windows = split.select(
         "doc_id", "lang", "source", "word_chars", "n_symbols", "n_marks", F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), _window_hashes("words").alias("hashes"))
