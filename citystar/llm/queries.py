@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citystar.llm import language, personal_data, toxicity
 from citystar.llm.digest_cache import count_tokens
+from citystar.llm.folds import held_out
 from citystar.llm.mixing import mix, write_sizes
 from citystar.llm.packing import pack_documents
 from citystar.llm.quality import judge
@@ -17,6 +19,7 @@ from citystar.llm.tokens import tokenizer_file
 from citystar.session import new_work_dir
 
 TOKEN_LIMIT = 4096
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +54,23 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     work_dir = new_work_dir(spark, "mixing")
     sizes = write_sizes(_table(spark, root, "documents"), f"{work_dir}/sizes")
     return mix(sizes, work_dir).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity with a model of the labelled ones that aren't held out."""
+    docs = _table(spark, root, "documents")
+    scores = toxicity.score_texts(docs, toxicity.train(docs, _table(spark, root, "labels")))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of every document with a model of those that aren't held out."""
+    docs = _table(spark, root, "documents")
+    predicted = language.identify(docs, language.train(docs, tokenizer_file("piece_bpe_32k.model")))
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Find personal data in every document by patterns and a model trained on their words."""
+    docs = _table(spark, root, "documents")
+    return personal_data.find(docs, personal_data.train(personal_data.labelled_words(docs)))

@@ -1,7 +1,7 @@
 """Vectorised word hashing over Arrow text columns.
 
-A word is a longest run of bytes other than space, tab, newline, vertical tab, form feed and
-carriage return. Words are found and hashed for a whole column at once, without a Python object
+A word is a longest run of bytes that are no separators: by default space, tab, newline, vertical tab,
+form feed and carriage return. Words are found and hashed for a whole column at once, without a Python object
 for each word; texts are processed in pieces of bounded size, cut between words.
 """
 
@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All of ASCII but its letters.
+NO_LETTERS = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _values = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED = _values.copy()
@@ -48,11 +50,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of each word; no word crosses from one text into the next."""
     if not len(raw):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = ~_SPACE[raw]
+    inside = ~separators[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cuts = offsets[(offsets > 0) & (offsets < len(raw))]
@@ -63,8 +65,9 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def _hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Hash each word from running sums, in pieces that hold whole words."""
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Hash each word from running sums, in pieces that hold whole words. ``fold_case`` treats A-Z as a-z."""
+    values = _FOLDED if fold_case else _values
     out = np.empty(len(starts), np.uint64)
     k = 0
     while k < len(starts):
@@ -79,14 +82,11 @@ def _hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.nd
     return mixed(out)
 
 
-def hashed_words(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a text column, and where each text's words begin (one more entry at the end).
-
-    ``fold_case`` treats A-Z as a-z.
-    """
+def hashed_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a text column, A-Z as a-z, and where each text's words begin (one more entry at the end)."""
     raw, offsets = text_bytes(column)
-    starts, ends = word_spans(raw, offsets)
-    return (_hashes(raw, starts, ends, _FOLDED if fold_case else _values), np.searchsorted(starts, offsets, "left"))
+    starts, ends = word_spans(raw, offsets, separators)
+    return span_hashes(raw, starts, ends), np.searchsorted(starts, offsets, "left")
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
