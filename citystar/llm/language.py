@@ -17,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citystar.llm.folds import bounded_sample, held_out
@@ -167,23 +168,46 @@ def train(docs: DataFrame, tokenizer: str, most_documents: int = MOST_DOCUMENTS,
     return fit(list(table.index), table.to_numpy(float), list(table.columns), vocabulary(tokenizer))
 
 
+def _predicted(batch: pa.RecordBatch, model: Model) -> tuple[pa.Array, np.ndarray]:
+    """Language and score for each text; ``lettered`` tells which texts have a letter."""
+    words, text, place = _parts(batch.column("text"))
+    parts, word = _cut(words)
+    n, names = batch.num_rows, np.array([*model.languages, UNKNOWN], object)
+    if not model.languages:
+        return pa.array([UNKNOWN] * n), np.zeros(n)
+    logs = model.log_likelihoods(parts)
+    total = np.column_stack([np.bincount(text, np.bincount(word, column, len(words))[place], n) for column in logs.T])
+    lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
+    chances = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+    return pa.array(names[np.where(lettered, total.argmax(1), -1)], pa.string()), np.where(lettered, chances, 0.0)
+
+
+def _lettered() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every text of ``docs(doc_id, text)``; the score is the language's posterior probability."""
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.languages, UNKNOWN], object)
         for batch in slices(batches):
-            words, text, place = _parts(batch.column("text"))
-            parts, word = _cut(words)
-            n, wide = batch.num_rows, len(model.languages)
-            best, score = np.full(n, wide), np.zeros(n)
-            if wide:
-                logs = model.log_likelihoods(parts)
-                total = np.column_stack([np.bincount(text, np.bincount(word, column, len(words))[place], n) for column in logs.T])
-                lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
-                best = np.where(lettered, total.argmax(1), wide)
-                score = np.where(lettered, 1 / np.exp(total - total.max(1, keepdims=True)).sum(1), 0.0)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()), "score": score})
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+            lang, score = _predicted(batch, model)
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": lang, "score": score})
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _lettered().alias("lettered"))
     return rows.mapInArrow(identified, "doc_id long, lang_pred string, score double")
+
+
+def with_language(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` whose language can be told, with null in ``lang`` replaced by the prediction."""
+
+    columns = docs.columns
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            lang, _ = _predicted(batch, model)
+            at = batch.schema.get_field_index("lang")
+            filled = batch.set_column(at, batch.schema.field("lang"), pc.coalesce(batch.column("lang"), lang.cast(batch.schema.field("lang").type)))
+            yield filled.filter(pc.not_equal(lang, UNKNOWN)).select(columns)
+
+    return docs.withColumn("lettered", _lettered()).mapInArrow(known, docs.schema)

@@ -14,8 +14,10 @@ from citystar.llm.folds import held_out
 from citystar.llm.mixing import mix, write_sizes
 from citystar.llm.packing import pack_documents
 from citystar.llm.quality import judge
+from citystar.llm.shingle_join import similar_documents
 from citystar.llm.token_files import read_token_files, write_token_files
 from citystar.llm.tokens import tokenizer_file
+from citystar.llm.vector_search import top_inner_products
 from citystar.session import new_work_dir
 
 TOKEN_LIMIT = 4096
@@ -74,3 +76,13 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Find personal data in every document by patterns and a model trained on their words."""
     docs = _table(spark, root, "documents")
     return personal_data.find(docs, personal_data.train(personal_data.labelled_words(docs)))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents by links of a five-word shingle similarity of 0.75 or more."""
+    return similar_documents(_table(spark, root, "documents"), new_work_dir(spark, "near-duplicates"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest inner products with other vectors, for every hundredth vector."""
+    return top_inner_products(_table(spark, root, "embeddings"), new_work_dir(spark, "vector-search"))
