@@ -27,8 +27,8 @@ DECODED_COLUMNS = [
 RAW_KEEP = ["cicid", "i94port", "i94addr", "dtaddto"]
 
 
-def decode_arrivals(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Decode every raw record into typed values and add its record key."""
+def decode_arrivals(raw: DataFrame, keep_raw: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode every raw record into typed values and add its record key; ``keep`` names more columns to pass on."""
     c = F.col
     decoded = raw.select(
         *([c(k).alias(f"raw_{k}") for k in RAW_KEEP] if keep_raw else []),
@@ -58,9 +58,10 @@ def decode_arrivals(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
         c("entdepu").alias("update_flag"),
         c("matflag").alias("match_flag"),
         c("batch_path"),
+        *keep,
     )
     keyed = decoded.withColumn("record_id", md5_key(c("record_date"), c("original_id")))
-    return keyed.select(*DECODED_COLUMNS, *([f"raw_{k}" for k in RAW_KEEP] if keep_raw else []))
+    return keyed.select(*DECODED_COLUMNS, *keep, *([f"raw_{k}" for k in RAW_KEEP] if keep_raw else []))
 
 
 def _lookups(modes: DataFrame, visas: DataFrame, ports: DataFrame, cities: DataFrame):

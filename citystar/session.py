@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -18,7 +18,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="citystar-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -39,7 +39,7 @@ def build_session(app: str = "citystar", master: str | None = None,
     Shuffles start wide (``shuffle_partitions``) and adaptive execution coalesces them to about
     128 MiB each, so the same jobs size themselves on a small test set and on a large cluster;
     skewed join partitions are split, and hot partition values of rebalanced writes are spread
-    over several files. Input splits are 256 MiB.
+    over several files. Input splits are 256 MiB. Streaming state is kept in RocksDB, on executors' disks.
     """
     builder = (SparkSession.builder.appName(app)
                .config("spark.sql.adaptive.enabled", "true")
@@ -49,8 +49,10 @@ def build_session(app: str = "citystar", master: str | None = None,
                .config("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.files.maxPartitionBytes", "256m")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
-    if master or not os.environ.get("SPARK_MASTER"):
-        builder = builder.master(master or "local[*]")
+    if master:  # else the one given to spark-submit, or Spark's own default
+        builder = builder.master(master)
     return builder.getOrCreate()

@@ -1,35 +1,39 @@
 """Replay-safe fact loads: one day at a time, or every landed day not loaded yet.
 
-A fact is stored unless its record id was already stored from an earlier (or the same) landing
-folder; facts sharing a record id inside one folder are all stored. Each load step ("batch")
-first writes its decision - the facts it will store, with their folder date - to a staging
-table partitioned by batch label, then appends those facts to the partitioned fact table:
-
-* the decision for a batch is made once: a replay after a failure reuses it;
-* a replayed append is skipped when its facts already reached the fact table (a Parquet append
-  commits whole or not at all), so no folder is ever stored twice;
-* the staging table doubles as the compact history of stored record ids and their folders,
-  partitioned by record month, so the "earlier folder" test reads two narrow columns of the
-  months a batch touches instead of the whole fact table.
-
-The catch-up load runs this step inside Structured Streaming: a file stream over the landing root
-with ``availableNow`` reads only files not seen before, and its checkpoint keeps the progress, so
-a restart resumes after the last loaded files. This assumes a single writer per fact table.
+A fact is stored unless its record id was already stored from another landing folder, or from the same
+file; facts sharing a record id inside one folder are all stored. Each load step ("batch") goes
+through four finished writes under the load's progress folder:
+
+1. the batch's facts, looked up once;
+2. the decision: the facts to store, with their folder date and file. All decisions together are the
+   history of stored record ids;
+3. a mark that the decision is complete, then the append to the fact table;
+4. a mark that the append is complete.
+
+A commit over many partition folders can stop half-way. So a decision without its mark is made again,
+and an append without its mark is finished by adding exactly the rows that are missing, by whichever load runs next.
+
+The catch-up load runs this step inside Structured Streaming: a file stream over the landing root with
+``availableNow`` takes all files not seen before as one batch, and its checkpoint keeps the progress. This
+assumes a single writer per fact table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from citystar.functions import folder_date
 from citystar.operators import check_overlap, first_landing, gate
 from citystar.plans import immigration, temperature
-from citystar.sources import Warehouse, schemas
+from citystar.sources import TABLES, Warehouse, schemas
 from citystar.streaming.landing import read_landed, readable, stream_landed
 
 
@@ -44,13 +48,13 @@ class FactLoad:
 
 
 def _temperature_facts(batch: DataFrame, wh: Warehouse) -> DataFrame:
-    return temperature.temperature_facts(batch, wh.read("dimension_cities"), keep=["batch_path"])
+    return temperature.temperature_facts(batch, wh.read("dimension_cities"), keep=["batch_path", "source_file"])
 
 
 def _immigration_facts(batch: DataFrame, wh: Warehouse) -> DataFrame:
-    decoded = immigration.decode_arrivals(batch)
+    decoded = immigration.decode_arrivals(batch, keep=("source_file",))
     return immigration.arrival_facts(decoded, wh.read("transportation_mode"), wh.read("visa_type"),
-                                     wh.read("port_code"), wh.read("dimension_cities"), keep=["batch_path"])
+                                     wh.read("port_code"), wh.read("dimension_cities"), keep=["batch_path", "source_file"])
 
 
 TEMPERATURE = FactLoad("fact_temperature", schemas.TEMPERATURE_READINGS, _temperature_facts, False)
@@ -58,12 +62,15 @@ IMMIGRATION = FactLoad("fact_immigration", schemas.IMMIGRATION_RECORDS, _immigra
 
 
 class LoadState:
-    """Staged decisions and rejects of one fact table, kept under ``progress_root``."""
+    """Decisions, rejects and marks of one fact table, kept under ``progress_root``."""
 
     def __init__(self, spark: SparkSession, progress_root: str, load: FactLoad):
         self.spark = spark
         self.root = f"{progress_root.rstrip('/')}/{load.table}"
         self.load = load
+        self.fact_schema = TABLES[load.table].schema
+        self.staged_schema = (StructType(list(self.fact_schema.fields)).add("folder_date", "date").add("source_file", "string")
+                              .add("batch", "string").add("key_month", "date"))
 
     @property
     def staged_root(self) -> str:
@@ -72,78 +79,107 @@ class LoadState:
     def staged_path(self, label: str) -> str:
         return f"{self.staged_root}/batch={label}"
 
-    def rejects_path(self, label: str) -> str:
-        return f"{self.root}/rejected/batch={label}"
+    def staged(self) -> DataFrame:
+        """Every decided fact with its folder date, file and batch label."""
+        try:
+            return self.spark.read.schema(self.staged_schema).parquet(self.staged_root)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.staged_schema)
 
-    def history(self, exclude: str, months: list | None = None) -> DataFrame | None:
-        """``(record_id, folder_date)`` stored by every other batch, optionally for some record months.
+    def history(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """``(record_id, folder_date, source_file)`` of all decisions, optionally for a range of record months.
 
-        A record id is a hash of a fixed-width record date followed by an id, so equal ids imply
-        equal record dates: only the record months present in a batch can hold its earlier copies.
-        The staged table is partitioned by record month, so the months filter prunes whole folders
-        and a daily batch reads recent history rather than all of it.
+        A record id is a hash of a fixed-width record date followed by an id, so equal ids imply equal
+        record dates: a batch only needs the months it spans, and the others' folders aren't read.
         """
-        if not readable(self.spark, self.staged_root):
-            return None
-        staged = self.spark.read.parquet(self.staged_root).where(F.col("batch") != exclude)
-        if months is not None:
-            known = [m for m in months if m is not None]
-            cond = F.col("key_month").isin(known) if known else F.lit(False)
-            if len(known) < len(months):
-                cond = cond | F.col("key_month").isNull()
-            staged = staged.where(cond)
-        return staged.select("record_id", "folder_date")
-
-    def staged(self) -> DataFrame:
-        """Every stored fact with its folder date and batch label."""
-        return self.spark.read.parquet(self.staged_root)
+        staged = self.staged()
+        if first is not None:
+            staged = staged.where(F.col("key_month").between(F.lit(first), F.lit(last)))
+        return staged.select("record_id", "folder_date", "source_file")
 
     def rejected(self) -> DataFrame:
+        """Facts that aren't stored for want of a record id or a folder date, with the reason."""
         return self.spark.read.parquet(f"{self.root}/rejected")
 
+    def mark(self, label: str, step: str) -> None:
+        """Note a finished step; the note is a single file, so it is there whole or not at all."""
+        row = self.spark.createDataFrame([(label, step)], "label string, step string").coalesce(1)
+        row.write.mode("overwrite").parquet(f"{self.root}/marks/{step}/{label}")
 
-def store_batch(wh: Warehouse, state: LoadState, batch: DataFrame, label: str) -> DataFrame:
-    """Store the facts of one batch of landed rows; return what this batch stored (with folder dates)."""
-    spark = wh.spark
-    load = state.load
-    fact_cols = schemas.FACT_IMMIGRATION.names if load is IMMIGRATION else schemas.FACT_TEMPERATURE.names
+    def marked(self, label: str, step: str) -> bool:
+        return readable(self.spark, f"{self.root}/marks/{step}/{label}")
+
+    def unfinished(self) -> list[str]:
+        """Labels of complete decisions whose append isn't marked complete: none, or the one that a stop left."""
+        def labels(step: str) -> DataFrame:
+            try:
+                return self.spark.read.schema("label string, step string").parquet(f"{self.root}/marks/{step}/*").select("label")
+            except AnalysisException:
+                return self.spark.createDataFrame([], "label string")
+
+        return [r["label"] for r in labels("decided").join(labels("stored"), "label", "left_anti").collect()]
+
+
+def _finish(wh: Warehouse, state: LoadState, label: str) -> None:
+    """Add the rows of a decided batch that its stopped append didn't bring into the fact table."""
+    staged, names = state.staged(), state.fact_schema.names
+    ids = staged.where(F.col("batch") == label).select(F.col("record_id").alias("_id")).distinct()
+    same = F.col("record_id").eqNullSafe(F.col("_id"))
+    due = staged.join(ids, same, "left_semi").select(*names)
+    there = wh.read_or_empty(state.load.table).join(ids, same, "left_semi").select(*names)
+    missing = f"{state.root}/missing/batch={label}"
+    due.exceptAll(there).write.mode("overwrite").parquet(missing)
+    wh.append(state.load.table, wh.spark.read.schema(state.fact_schema).parquet(missing))
+    state.mark(label, "stored")
+
+
+def store_batch(wh: Warehouse, state: LoadState, batch: DataFrame, label: str, once: bool = False) -> DataFrame:
+    """Store the facts of one batch of landed rows; return what this batch stored (with folder dates).
+
+    ``label`` names the batch; the same label again stores nothing more. ``once`` leaves out every
+    fact whose record id is stored already, from whichever folder.
+    """
+    spark, load, names = wh.spark, state.load, state.fact_schema.names
+    for stopped in state.unfinished():
+        _finish(wh, state, stopped)
     path = state.staged_path(label)
-    replay = readable(spark, path)
-    if not replay:
-        facts = (load.facts(batch, wh).withColumn("folder_date", folder_date(F.col("batch_path")))
-                 .drop("batch_path").where(F.col("folder_date").isNotNull()))
+    if not state.marked(label, "stored"):
+        if "source_file" not in batch.columns:
+            batch = batch.withColumn("source_file", F.lit(None).cast("string"))
+        looked_up = f"{state.root}/facts/batch={label}"
+        facts = load.facts(batch, wh).withColumn("folder_date", folder_date(F.col("batch_path"))).select(*names, "folder_date", "source_file")
+        facts.write.mode("overwrite").parquet(looked_up)
+        facts = spark.read.schema(facts.schema).parquet(looked_up)
+        reason = F.when(F.col("folder_date").isNull(), "no_folder_date")
         if load.rejects_no_key:
-            (facts.where(F.col("record_id").isNull()).select(*fact_cols, "folder_date")
-             .write.mode("overwrite").parquet(state.rejects_path(label)))
-            facts = facts.where(F.col("record_id").isNotNull())
-        decided = first_landing(facts).withColumn("key_month", F.trunc("record_date", "month"))
-        # The distinct record months of the batch's facts: a short list (bounded by the calendar),
-        # read once to prune the history scan.
-        months = [r[0] for r in facts.select(F.trunc("record_date", "month")).distinct().collect()]
-        history = state.history(exclude=label, months=months)
-        if history is not None:
-            earlier = history.withColumnsRenamed({"record_id": "_rid", "folder_date": "_fd"})
-            decided = decided.join(earlier, (F.col("record_id") == F.col("_rid"))
-                                   & (F.col("_fd") <= F.col("folder_date")), "left_anti")
-        (decided.select(*fact_cols, "folder_date", "key_month")
+            reason = F.when(F.col("record_id").isNull(), "no_record_id").otherwise(reason)
+        judged = facts.withColumn("reason", reason)
+        judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{state.root}/rejected/batch={label}")
+        decided = (first_landing(judged.where(F.col("reason").isNull()).drop("reason"))
+                   .withColumn("key_month", F.trunc("record_date", "month")))
+        first, last = facts.agg(F.trunc(F.min("record_date"), "month"), F.trunc(F.max("record_date"), "month")).first()
+        if first is not None:
+            earlier = state.history(first, last).withColumnsRenamed({"record_id": "_rid", "folder_date": "_fd", "source_file": "_file"})
+            known = F.col("record_id") == F.col("_rid")
+            if not once:
+                known &= (F.col("_fd") != F.col("folder_date")) | (F.col("_file") == F.col("source_file"))
+            decided = decided.join(earlier, known, "left_anti")
+        (decided.select(*names, "folder_date", "source_file", "key_month").hint("rebalance", "key_month")
          .write.mode("overwrite").partitionBy("key_month").parquet(path))
-    stored = spark.read.parquet(path)
-    if replay and wh.exists(load.table):
-        present = stored.select("record_id").join(wh.read(load.table).select("record_id"), "record_id",
-                                                   "left_semi")
-        if not present.isEmpty():
-            return stored
-    wh.append(load.table, stored.select(*fact_cols))
-    return stored
+        state.mark(label, "decided")
+        wh.append(load.table, spark.read.schema(state.staged_schema).parquet(path).select(*names))
+        state.mark(label, "stored")
+    return state.staged().where(F.col("batch") == label)
 
 
-def load_day(wh: Warehouse, landing_root: str, load: FactLoad, day: dt.date | None = None) -> DataFrame:
+def load_day(wh: Warehouse, landing_root: str, load: FactLoad, day: dt.date | None = None,
+             file_format: str = "parquet") -> DataFrame:
     """Append the facts of one landed day (every day when ``day`` is None), as they are.
 
     Running the same day twice stores its rows twice; use ``load_new_day`` for a replay-safe load.
     """
-    batch = read_landed(wh.spark, landing_root, load.source_schema, day)
-    facts = load.facts(batch, wh).drop("batch_path")
+    batch = read_landed(wh.spark, landing_root, load.source_schema, day, file_format)
+    facts = load.facts(batch, wh).drop("batch_path", "source_file")
     wh.append(load.table, facts)
     return facts
 
@@ -151,23 +187,23 @@ def load_day(wh: Warehouse, landing_root: str, load: FactLoad, day: dt.date | No
 def load_new_day(wh: Warehouse, landing_root: str, progress_root: str, load: FactLoad, day: dt.date) -> DataFrame:
     """Store one landed day, skipping record ids already stored; rerunning the day stores nothing new."""
     batch = read_landed(wh.spark, landing_root, load.source_schema, day)
-    return store_batch(wh, LoadState(wh.spark, progress_root, load), batch, f"day-{day.isoformat()}")
+    label = f"day-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
+    return store_batch(wh, LoadState(wh.spark, progress_root, load), batch, label, once=True)
 
 
 def catch_up(wh: Warehouse, landing_root: str, progress_root: str, load: FactLoad,
-             max_files_per_batch: int | None = 1000) -> DataFrame:
+             file_format: str = "parquet") -> DataFrame:
     """Store every landed file not loaded before, then stop; return the stored fact table.
 
-    A long backlog is cut into micro-batches of at most ``max_files_per_batch`` files, taken in
-    landing order, so no single batch has to hold months of data.
+    All new files form one batch, so the result doesn't depend on the order in which they landed.
     """
     spark = wh.spark
     state = LoadState(spark, progress_root, load)
 
     def step(batch: DataFrame, epoch: int) -> None:
-        store_batch(wh, state, batch, f"epoch-{epoch:09d}")
+        store_batch(wh, state, batch, f"catch-up-{epoch:09d}")
 
-    query = (stream_landed(spark, landing_root, load.source_schema, max_files_per_batch)
+    query = (stream_landed(spark, landing_root, load.source_schema, file_format)
              .writeStream.foreachBatch(step)
              .option("checkpointLocation", f"{state.root}/checkpoint")
              .trigger(availableNow=True).start())

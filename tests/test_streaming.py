@@ -183,8 +183,96 @@ def test_history_reads_only_the_batch_months(spark, world, tmp_path):
     land(spark, landing, "immigration_records", ARRIVALS, DAYS)
     loads.catch_up(wh, landing, progress, loads.IMMIGRATION)
     state = loads.LoadState(spark, progress, loads.IMMIGRATION)
-    assert state.history(exclude="none", months=[dt.date(2016, 6, 1)]).count() == 0
-    july = state.history(exclude="none", months=[dt.date(2016, 7, 1)])
-    assert july.count() == 6
-    plan = july._jdf.queryExecution().executedPlan().toString()
+    june, july = dt.date(2016, 6, 1), dt.date(2016, 7, 1)
+    assert state.history(june, june).count() == 0
+    assert state.history(july, july).count() == 6
+    plan = state.history(july, july)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "key_month" in plan
+
+
+def test_a_day_of_repeats_adds_nothing_and_later_days_load(spark, world, tmp_path):
+    wh, progress = fresh(spark, world, str(tmp_path))
+    landing = str(tmp_path / "landing")
+    again = {**ARRIVALS[0], "batch_path": path(DAYS[1])}
+    for rows_of_day, day in (([ARRIVALS[0]], DAYS[0]), ([again], DAYS[1]), ([ARRIVALS[5]], DAYS[2])):
+        land(spark, landing, "immigration_records", rows_of_day, [day])
+        loads.catch_up(wh, landing, progress, loads.IMMIGRATION)
+    assert rows(wh.read("fact_immigration"), "original_id") == [(1,), (4,)]
+
+
+def test_order_and_number_of_files_do_not_matter(spark, world, tmp_path):
+    first, again = ARRIVALS[1], {**ARRIVALS[1], "batch_path": path(DAYS[1])}
+    for name, landings in {"later folder first": [([again], DAYS[1]), ([first], DAYS[0]), ([first], DAYS[0])],
+                           "at once": [([first, first, again], None)]}.items():
+        base = tmp_path / name.replace(" ", "-")
+        wh, progress = fresh(spark, world, str(base))
+        for k, (landed, day) in enumerate(landings):
+            land(spark, str(base / "landing"), "immigration_records", landed, [day] if day else DAYS)
+            if name == "at once" or k == len(landings) - 1:
+                loads.catch_up(wh, str(base / "landing"), progress, loads.IMMIGRATION)
+        assert rows(wh.read("fact_immigration"), "original_id") == [(2,), (2,)]
+
+
+def test_files_of_one_folder_may_land_over_two_runs(spark, world, tmp_path):
+    wh, progress = fresh(spark, world, str(tmp_path))
+    landing = str(tmp_path / "landing")
+    for _ in range(2):
+        land(spark, landing, "immigration_records", [ARRIVALS[1]], [DAYS[0]])
+        loads.catch_up(wh, landing, progress, loads.IMMIGRATION)
+        seen = trackers.first_seen_travellers(spark, progress, str(tmp_path / "seen"))
+    assert rows(wh.read("fact_immigration"), "original_id") == [(2,), (2,)]
+    assert rows(seen, "folder_date", "n_facts", "n_new_travellers", "n_returning") == [(DAYS[0], 2, 1, 0)]
+
+
+def test_a_stopped_append_is_finished_by_the_next_load(spark, world, tmp_path, monkeypatch):
+    wh, progress = fresh(spark, world, str(tmp_path))
+    state = loads.LoadState(spark, progress, loads.IMMIGRATION)
+    batch = raw_frame(spark, "immigration_records", ARRIVALS[:4])
+    whole = Warehouse.append
+
+    def half(self, name, df):
+        whole(self, name, df.where("original_id = 2").limit(1))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Warehouse, "append", half)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.store_batch(wh, state, batch, "one")
+    monkeypatch.setattr(Warehouse, "append", whole)
+    loads.store_batch(wh, state, raw_frame(spark, "immigration_records", [ARRIVALS[5]]), "two")
+    loads.store_batch(wh, state, batch, "one")
+    assert rows(wh.read("fact_immigration"), "original_id") == [(1,), (2,), (2,), (3,), (4,)]
+
+
+def test_quarantine_and_catch_up_share_their_progress(spark, world, tmp_path):
+    wh, progress = fresh(spark, world, str(tmp_path))
+    for name, record, run in (("a", ARRIVALS[0], lambda root: loads.catch_up(wh, root, progress, loads.IMMIGRATION)),
+                              ("b", ARRIVALS[5], lambda root: trackers.quarantine_arrivals(wh, root, progress, str(tmp_path / "q")))):
+        land(spark, str(tmp_path / name), "immigration_records", [record], DAYS)
+        run(str(tmp_path / name))
+    assert rows(wh.read("fact_immigration"), "original_id") == [(1,), (4,)]
+
+
+def test_plain_day_folders_and_csv_readings(spark, world, tmp_path):
+    """Files as a source lands them: no path column, unpadded folders, readings as text."""
+    wh, progress = fresh(spark, world, str(tmp_path))
+    day = tmp_path / "landing" / "2016" / "7" / "1"
+    raw_frame(spark, "immigration_records", ARRIVALS[:3]).drop("batch_path").coalesce(1).write.parquet(str(tmp_path / "file"))
+    day.mkdir(parents=True)
+    next((tmp_path / "file").glob("*.parquet")).rename(day / "immigration_data.parquet")
+    (day / "readings.csv").write_text("dt;AverageTemperature;Uncertainty;City;Country;Latitude;Longitude\n"
+                                      "2013-08-01;20.0;0.3;Aurora;United States;39.38N;104.05W\n")
+    landing = str(tmp_path / "landing")
+    loads.load_day(wh, landing, loads.TEMPERATURE, DAYS[0], file_format="csv")
+    assert rows(wh.read("fact_temperature"), "record_date") == [(dt.date(2013, 8, 1),)]
+    loads.catch_up(wh, landing, progress, loads.IMMIGRATION)
+    assert rows(wh.read("fact_immigration"), "original_id") == [(1,), (2,), (2,)]
+    (tmp_path / "elsewhere" / "x").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        loads.load_day(wh, str(tmp_path / "elsewhere"), loads.IMMIGRATION, DAYS[0])
+
+
+def test_readings_without_a_folder_date_are_kept(spark, tmp_path):
+    raw = raw_frame(spark, "temperature_readings", [{**READINGS[0], "batch_path": "no date"}])
+    raw.write.parquet(str(tmp_path / "landing" / "year=2016" / "month=7" / "day=1"))
+    out = trackers.dedup_readings(spark, str(tmp_path / "landing"), str(tmp_path / "d"))
+    assert rows(out, "record_date", "first_folder_date") == [(dt.date(2013, 8, 1), None)]
