@@ -169,7 +169,7 @@ def train(docs: DataFrame, tokenizer: str, most_documents: int = MOST_DOCUMENTS,
 
 
 def _predicted(batch: pa.RecordBatch, model: Model) -> tuple[pa.Array, np.ndarray]:
-    """Language and score for each text; ``lettered`` tells which texts have a letter."""
+    """Language and score for each text; ``__lettered`` tells which texts have a letter."""
     words, text, place = _parts(batch.column("text"))
     parts, word = _cut(words)
     n, names = batch.num_rows, np.array([*model.languages, UNKNOWN], object)
@@ -177,7 +177,7 @@ def _predicted(batch: pa.RecordBatch, model: Model) -> tuple[pa.Array, np.ndarra
         return pa.array([UNKNOWN] * n), np.zeros(n)
     logs = model.log_likelihoods(parts)
     total = np.column_stack([np.bincount(text, np.bincount(word, column, len(words))[place], n) for column in logs.T])
-    lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
+    lettered = batch.column("__lettered").to_numpy(zero_copy_only=False)
     chances = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
     return pa.array(names[np.where(lettered, total.argmax(1), -1)], pa.string()), np.where(lettered, chances, 0.0)
 
@@ -194,7 +194,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             lang, score = _predicted(batch, model)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": lang, "score": score})
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _lettered().alias("lettered"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _lettered().alias("__lettered"))
     return rows.mapInArrow(identified, "doc_id long, lang_pred string, score double")
 
 
@@ -210,4 +210,4 @@ def with_language(docs: DataFrame, model: Model) -> DataFrame:
             filled = batch.set_column(at, batch.schema.field("lang"), pc.coalesce(batch.column("lang"), lang.cast(batch.schema.field("lang").type)))
             yield filled.filter(pc.not_equal(lang, UNKNOWN)).select(columns)
 
-    return docs.withColumn("lettered", _lettered()).mapInArrow(known, docs.schema)
+    return docs.withColumn("__lettered", _lettered()).mapInArrow(known, docs.schema)

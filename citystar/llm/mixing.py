@@ -166,6 +166,6 @@ def write_sizes(docs: DataFrame, path: str) -> DataFrame:
 def mixture(docs: DataFrame, work_dir: str) -> DataFrame:
     """The mixed documents themselves, each as often as ``mix`` takes it, with the columns of ``docs``."""
     times = mix(write_sizes(docs, f"{work_dir}/sizes"), f"{work_dir}/mix").where("times > 0").select(
-        F.col("doc_id").alias("its_id"), F.col("source").alias("its_source"), F.col("size").alias("its_size"), F.col("times").alias("its_times"))
-    same = (F.col("doc_id").eqNullSafe(F.col("its_id")) & F.col("source").eqNullSafe(F.col("its_source")) & (word_count(F.col("text")) == F.col("its_size")))
-    return docs.join(times, same).withColumn("its_copy", F.explode(F.sequence(F.lit(1), "its_times"))).select(*docs.columns)
+        F.col("doc_id").alias("__its_id"), F.col("source").alias("__its_source"), F.col("size").alias("__its_size"), F.col("times").alias("__its_times"))
+    same = (F.col("doc_id").eqNullSafe(F.col("__its_id")) & F.col("source").eqNullSafe(F.col("__its_source")) & (word_count(F.col("text")) == F.col("__its_size")))
+    return docs.join(times, same).withColumn("__its_copy", F.explode(F.sequence(F.lit(1), "__its_times"))).select(*docs.columns)

@@ -78,7 +78,7 @@ def _place(frames: Iterator[pd.DataFrame], plan: pd.DataFrame) -> Iterator[pd.Da
     first = plan["first"].to_numpy()
     for frame in frames:
         run = np.zeros(len(frame), np.int64)
-        number = frame.pop("number").to_numpy()
+        number = frame.pop("__number").to_numpy()
         for length, at in frame.groupby("length").indices.items():
             low, high = bounds[length]
             run[at] = low + np.searchsorted(first[low:high], number[at], "right") - 1
@@ -96,16 +96,16 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
     """
     pieces = pieces.where(F.col("length").between(1, capacity)).withColumn("length", F.col("length").cast("long"))
     groups = 1 + pieces.count() // NUMBERED_TOGETHER
-    keyed = pieces.withColumn("part", F.pmod(F.xxhash64(*order), F.lit(groups)))
-    sizes = keyed.groupBy("length", "part").agg(F.count("*").alias("n"))
+    keyed = pieces.withColumn("__part", F.pmod(F.xxhash64(*order), F.lit(groups)))
+    sizes = keyed.groupBy("length", "__part").agg(F.count("*").alias("n"))
     lengths = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = packing_plan(lengths, capacity)
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("length", "part").orderBy(*order)
-    numbered = (keyed.withColumn("row", F.row_number().over(within)).join(starts, ["length", "part"])
-                .withColumn("number", F.col("before") + F.col("row") - 1).drop("before", "row", "part"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema if f.name != "number")
+    earlier = Window.partitionBy("length").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("length", "__part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
+    within = Window.partitionBy("length", "__part").orderBy(*order)
+    numbered = (keyed.withColumn("__row", F.row_number().over(within)).join(starts, ["length", "__part"])
+                .withColumn("__number", F.col("__before") + F.col("__row") - 1).drop("__before", "__row", "__part"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema if f.name != "__number")
     return numbered.mapInPandas(lambda frames: _place(frames, plan), f"{schema}, sequence_id long, offset long")
 
 

@@ -32,6 +32,8 @@ PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _DIGIT = re.compile("[0-9]")
+#: Digits that a span found by the model alone must have; a year looks like a part of a card number.
+LEAST_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 7}
 #: Documents that labelled words come from, and words on each side of a labelled one.
 MOST_LABELLED_DOCUMENTS = 1_000
 CONTEXT = 5
@@ -234,8 +236,9 @@ def _added(value: str, found: list[tuple[int, int, int]], base: list[Span]) -> l
         if match:
             before = len(data[:start].decode())
             a, b = before + match.start(), before + match.end()
-            if not any(a < e and s < b for s, e, _ in base):
-                spans.append((a, b, KINDS[label - 1]))
+            kind = KINDS[label - 1]
+            if len(_DIGIT.findall(match[0])) >= LEAST_DIGITS[kind] and not any(a < e and s < b for s, e, _ in base):
+                spans.append((a, b, kind))
     return spans
 
 

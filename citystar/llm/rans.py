@@ -124,7 +124,7 @@ def decode(segment: Segment, first_block: int = 0, last_block: int | None = None
         x = f[s] * (x >> _SHIFT) + slot - c[s]
         short = x < _LOW
         taken = at + np.cumsum(short, axis=1)
-        x = np.where(short, (x << _HALF) | stream[taken], x)
+        x = np.where(short, (x << _HALF) | stream[np.minimum(taken, len(stream) - 1)], x)
         at = taken[:, -1:]
     size = steps * LANES
     ids = symbols[out.reshape(-1)][:segment.n_tokens - chosen.start * size]

@@ -18,8 +18,8 @@ from citystar.session import new_work_dir
 
 def _with_verdict(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is in ``kept_ids(doc_id)``; a null id counts as one."""
-    kept = kept_ids.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = kept_ids.select(F.col("doc_id").alias("__kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept_id")), "left_semi")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
