@@ -17,7 +17,7 @@ import numpy as np
 
 #: A space after white space is only a border if a word follows it.
 _UNCLEAR_SPACES = re.compile(r"\s (?:\s|\Z)")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 100
 
 

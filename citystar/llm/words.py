@@ -89,7 +89,7 @@ def hashed_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tupl
     return span_hashes(raw, starts, ends), np.searchsorted(starts, offsets, "left")
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each slice hold about ``most_bytes`` (one text at least)."""
     for batch in batches:
         if not batch.num_rows:
