@@ -5,13 +5,16 @@ and are joined once. Two sets that are similar enough must share one of their fi
 fixed order, so only classes that meet there are compared; shingles that many texts use come last in the
 order. Comparing takes three steps, each exact in what it rules out:
 
-1. classes meet in tiles of a shingle and a band of set sizes, as sets of far different size can't link;
+1. classes meet in tiles of a band of set sizes, as sets of far different size can't link;
 2. hashed bitmaps of the sets: bits that only one has bound the overlap from above;
 3. the sorted sets themselves are intersected.
 
-A first round compares each class with the smallest one it meets at each shingle, which finds the large
-groups of near copies with few comparisons. The second compares all classes that still lie in different
-groups. No link is lost and no group is gathered in one place.
+Two first rounds compare each class with one other at each of its shingles: the smallest, then one of the
+largest group there. They find large groups of near copies with few comparisons. The last round compares
+all classes that still lie in different groups. For it, classes that meet the same large group are put in
+blocks, and a tile compares two blocks by their bitmaps at once, so that only likely pairs become rows. Texts
+that are just too different from a large group are still compared with all of its members, but within
+tiles. No link is lost and no group is gathered in one place.
 
 Null texts and those without words have no shingles and link with nothing. A text of fewer than five words
 has its whole sequence as the only shingle. Repeated rows are copies of each other; an empty table gives no
@@ -36,6 +39,8 @@ SHARED, UNION = 4, 3
 #: Slots of the table that says how common a shingle is, and of the filter of texts to read again.
 SLOT_BITS, FILTER_BITS = 20, 23
 COMMON_FROM = 8
+#: Bytes of bitmaps in a block of classes, about.
+BLOCK_BYTES = 1 << 15
 _STEPS = [np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 2**64)) for k in range(WORDS)]
 _SETS = "doc_id long, n_shingles long, class long, bits binary, common array<long>, uses array<long>"
 
@@ -62,8 +67,8 @@ def _class_of(shingles: np.ndarray) -> int:
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
-    """A set as bits: two or more for each shingle, a power of two in all."""
-    size = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    """A set as bits: four or more for each shingle, a power of two in all."""
+    size = max(64, 1 << (4 * len(shingles) - 1).bit_length())
     bits = np.zeros(size, np.uint8)
     bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
@@ -168,6 +173,41 @@ def _by_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(kept))
 
 
+def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """Bitmaps of ``width`` words that have every bit of wider ones."""
+    while bits.shape[1] > width:
+        bits = bits[:, :bits.shape[1] // 2] | bits[:, bits.shape[1] // 2:]
+    return bits
+
+
+def _by_width(block: pa.StructArray) -> list[tuple[np.ndarray, ...]]:
+    """Class, size, group and bitmap of a block's members, apart for each width of bitmap."""
+    classes, sizes, groups = (block.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("class", "n", "grp"))
+    bits = block.field("bits").to_pylist()
+    widths = np.array([len(x) // 8 for x in bits])
+    return [(classes[at], sizes[at], groups[at], np.frombuffer(b"".join([bits[k] for k in at]), np.uint64).reshape(len(at), -1))
+            for at in (np.flatnonzero(widths == w) for w in np.unique(widths))]
+
+
+def _by_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different groups from two blocks whose bitmaps allow enough overlap."""
+    for batch in batches:
+        for left, right in zip(batch.column("these"), batch.column("those"), strict=True):
+            found = []
+            for a, n, group, bits in _by_width(left.values):
+                for b, m, other, more in _by_width(right.values):
+                    width = min(bits.shape[1], more.shape[1])
+                    x, y = _folded(bits, width), _folded(more, width)
+                    unseen_x, unseen_y = (size - np.bitwise_count(z).sum(1, dtype=np.int64) for size, z in ((n, x), (m, y)))
+                    for k in range(len(a)):
+                        at = np.flatnonzero((b > a[k]) & (other != group[k]) & (SHARED * n[k] >= UNION * m) & (SHARED * m >= UNION * n[k]))
+                        both = np.bitwise_count(y[at] & x[k]).sum(1, dtype=np.int64)
+                        at = at[_enough(both + np.minimum(unseen_x[k], unseen_y[at]), n[k], m[at])]
+                        found.append(np.stack([np.full(len(at), a[k]), b[at]]))
+            pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
 def _by_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sets overlap enough."""
     for batch in batches:
@@ -199,12 +239,17 @@ def _reader_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id").groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
-def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, store: Callable[[DataFrame, str], DataFrame], label: str) -> DataFrame:
-    """Which of ``pairs(a, b, n, m)`` link, by bitmaps and then by the sets themselves."""
+def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b, n, m)`` whose bitmaps allow a link."""
     bits = classes.select("class", "bits")
     with_bits = (pairs.join(bits.withColumnRenamed("class", "a"), "a")
                  .join(bits.select(F.col("class").alias("b"), F.col("bits").alias("other_bits")), "b").select("a", "b", "n", "m", "bits", "other_bits"))
-    likely = store(with_bits.mapInArrow(_by_bits, "a long, b long"), f"likely-{label}")
+    return with_bits.mapInArrow(_by_bits, "a long, b long")
+
+
+def _links(likely: DataFrame, classes: DataFrame, docs: DataFrame, store: Callable[[DataFrame, str], DataFrame], label: str) -> DataFrame:
+    """Which of the pairs ``likely(a, b)`` link, by the sets themselves."""
+    likely = store(likely, f"likely-{label}")
     asked = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()
     sets = store(_reader_of(docs, classes.join(asked, "class").select("class", "doc_id")), f"sets-{label}")
     full = (likely.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a")
@@ -212,6 +257,48 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, store: Callabl
     return store(full.mapInArrow(_by_sets, "a long, b long"), f"links-{label}")
 
 
+def _placed(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``met`` at shingles where several groups meet, with the group of each class and its ``rank``.
+
+    The largest group ranks first; a class without a link is a group of its own.
+    """
+    sizes = groups.groupBy("grp").agg(F.count("*").alias("members"))
+    rank = F.struct(-F.coalesce("members", F.lit(1)), F.xxhash64("grp"), "grp")
+    placed = (met.join(groups.join(sizes, "grp"), "class", "left").withColumn("grp", F.coalesce("grp", "class"))
+              .select("shingle", "class", "n", "grp", rank.alias("rank")))
+    several = placed.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("shingle")
+    return placed.join(several, "shingle")
+
+
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    """Rows of ``(home, band, class, n, grp, bits)`` as arrays of bounded size for each home and band."""
+    parts = members.groupBy("home", "band").agg((1 + F.floor(F.sum(F.length("bits")) / BLOCK_BYTES)).alias("parts"))
+    return (members.join(parts, ["home", "band"]).groupBy("home", "band", F.pmod(F.xxhash64("class"), "parts").alias("part"))
+            .agg(F.collect_list(F.struct("class", "n", "grp", "bits")).alias(name), F.struct(F.min("class").alias("low"), F.max("class").alias("high")).alias(f"{name}_ids"),
+                 F.struct(F.min("grp").alias("low"), F.max("grp").alias("high")).alias(f"{name}_groups")).drop("part"))
+
+
+def _tiles(placed: DataFrame, classes: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Likely links between all classes of ``placed`` that share a shingle and lie in different groups.
+
+    The home of a class is the first-ranking group that it meets. A class asks for the homes and size bands of
+    those it meets, and is compared with all that live there.
+    """
+    first = placed.groupBy("shingle").agg(F.min("rank").alias("first"))
+    homes = placed.join(first, "shingle").groupBy("class").agg(F.min("first").getField("grp").alias("home"))
+    band = F.floor(F.log("n") / F.log(F.lit(SHARED / UNION)) + 1e-9).cast("int")
+    living = store(placed.join(homes, "class").select("shingle", "class", "n", "grp", "home", band.alias("band")), "living")
+    there = living.select("shingle", "home", "band").distinct()
+    near = living.select("shingle", "class", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"))
+    asked = near.join(there, ["shingle", "band"]).select("class", "home", "band").distinct()
+    members = living.select("class", "n", "grp", "home", "band").distinct().join(classes.select("class", "bits"), "class")
+    asking = asked.join(members.select("class", "n", "grp", "bits"), "class")
+    # A pair is found from its smaller class; blocks that hold one and the same group have no pair to find.
+    useful = (F.col("these_ids.low") < F.col("those_ids.high")) & ((F.col("these_groups.low") < F.col("those_groups.high")) | (F.col("those_groups.low") < F.col("these_groups.high")))
+    tiles = _blocks(asking, "these").join(_blocks(members, "those"), ["home", "band"]).where(useful).select("these", "those")
+    return tiles.mapInArrow(_by_tiles, "a long, b long")
+
+
 def _grouped(links: DataFrame) -> DataFrame:
     """The group of each linked class."""
     return connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v"))).select(F.col("node").alias("class"), F.col("component").alias("grp"))
@@ -241,21 +328,18 @@ def similar_documents(docs: DataFrame, work_dir: str) -> DataFrame:
     smallest = met.groupBy("shingle").agg(F.min(F.struct("n", "class")).alias("least"))
     star = (met.join(smallest, "shingle").select(F.col("least.class").alias("a"), F.col("class").alias("b"), F.col("least.n").alias("n"), F.col("n").alias("m"))
             .where((F.col("a") != F.col("b")) & _may_link("n", "m")).distinct())
-    links = _links(star, classes, docs, store, "first")
+    links = _links(_likely(star, classes), classes, docs, store, "first")
     groups = store(_grouped(links), "groups-first")
 
-    placed = met.join(groups, "class", "left").withColumn("grp", F.coalesce("grp", "class"))
-    mixed_ = placed.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("shingle")
-    banded = store(placed.join(mixed_, "shingle").withColumn("band", F.floor(F.log("n") / F.log(F.lit(SHARED / UNION)) + 1e-9).cast("int")), "banded")
-    other = banded.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), F.col("band").alias("its_band"),
-                          F.col("class").alias("b"), F.col("n").alias("m"), F.col("grp").alias("other_grp"))
-    across = ((F.col("grp") != F.col("other_grp")) & _may_link("n", "m") & ((F.col("band") < F.col("its_band")) | (F.col("class") < F.col("b"))))
-    rest = banded.join(other, ["shingle", "band"]).where(across).select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b"),
-                                                                       F.when(F.col("class") < F.col("b"), F.col("n")).otherwise(F.col("m")).alias("n"),
-                                                                       F.when(F.col("class") < F.col("b"), F.col("m")).otherwise(F.col("n")).alias("m")).distinct()
-    more = _links(rest, classes, docs, store, "second")
-    every = groups.select(F.col("class").alias("a"), F.col("grp").alias("b")).union(more.select("a", "b"))
-    groups = store(_grouped(every), "groups")
+    placed = _placed(met, groups)
+    chosen = placed.groupBy("shingle").agg(F.min(F.struct("rank", F.xxhash64("shingle", "class").alias("any"), "class", "n")).alias("one"))
+    star = (placed.join(chosen, "shingle").where(F.col("grp") != F.col("one.rank.grp"))
+            .select(F.col("one.class").alias("a"), F.col("class").alias("b"), F.col("one.n").alias("n"), F.col("n").alias("m")).where(_may_link("n", "m")).distinct())
+    links = _links(_likely(star, classes), classes, docs, store, "second")
+    groups = store(_grouped(groups.select(F.col("class").alias("a"), F.col("grp").alias("b")).union(links)), "groups-second")
+
+    links = _links(_tiles(_placed(met, groups), classes, store), classes, docs, store, "last")
+    groups = store(_grouped(groups.select(F.col("class").alias("a"), F.col("grp").alias("b")).union(links)), "groups")
 
     reached = texts.select("doc_id", "n_shingles", "class").join(groups, "class", "left").withColumn("grp", F.coalesce("grp", "class"))
     smallest_ids = reached.where("grp IS NOT NULL").groupBy("grp").agg(F.min("doc_id").alias("component_id"))
