@@ -22,8 +22,8 @@ def test_groups_equal_those_of_all_pairs(spark, scratch):
     rng, texts = random.Random(3), [*ODD, "one TWO three", "One two three"]
     vocabulary = [f"w{k}" for k in range(400)]
     for seed in range(12):
-        base = prose(rng.randint(5, 60), seed, vocabulary).split()
-        for _ in range(6):  # copies with a few words changed, on both sides of the limit
+        base = prose(60 if seed == 0 else rng.randint(5, 60), seed, vocabulary).split()
+        for _ in range(6 if seed else 60):  # copies with a few words changed, on both sides of the limit
             copy = [rng.choice(vocabulary) if rng.random() < 0.03 else w for w in base]
             texts.append(" ".join(copy))
     sets = []
