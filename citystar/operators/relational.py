@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Project, then remove exact duplicates (NULL equals NULL). Never picks one row per key."""
-    return df.select(*cols).distinct()
+from citystar.session import new_work_dir
 
 
 def repeated_key_count(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,14 +50,18 @@ def first_landing(facts: DataFrame, key: str = "record_id") -> DataFrame:
     """Keep the facts landed in their key's earliest folder (``folder_date`` column).
 
     Facts without a folder date never landed and are left out; facts with a NULL key cannot match
-    an earlier one and stay. The earliest folder per key is a partial aggregation followed by a
-    join, so a key repeated on a third of the rows is combined map-side and the join's skewed
-    partition is split by adaptive execution, never gathered into one task.
+    an earlier one and stay. Only keys found in several folders need a comparison. They come from a
+    partial aggregation, so a key repeated on a third of the rows is combined map-side, and are
+    stored first: with their size known, the join broadcasts them when they are few and the facts
+    need no shuffle; otherwise adaptive execution splits a skewed key.
     """
     landed = facts.where(F.col("folder_date").isNotNull())
-    earliest = (landed.where(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.min("folder_date").alias("_first_folder"))
-                .withColumnRenamed(key, "_first_key"))
+    delivered_again = (landed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_first_key"))
+                       .agg(F.min("folder_date").alias("_first_folder"), F.max("folder_date").alias("_last_folder"))
+                       .where(F.col("_first_folder") < F.col("_last_folder")).drop("_last_folder"))
+    path = f"{new_work_dir(facts.sparkSession, 'delivered-again')}/keys"
+    delivered_again.write.parquet(path)
+    earliest = facts.sparkSession.read.schema(delivered_again.schema).parquet(path)
     joined = landed.join(earliest, landed[key] == earliest["_first_key"], "left")
     return (joined.where(F.col("_first_key").isNull() | (F.col("folder_date") == F.col("_first_folder")))
             .drop("_first_key", "_first_folder"))

@@ -62,6 +62,14 @@ def airports_per_city_by_type(facts: DataFrame) -> DataFrame:
     return facts.groupBy("city_id", "airport_type").agg(F.count_distinct("airport_id").alias("n_airports"))
 
 
+def with_nearest_cities(facts: DataFrame, airports: DataFrame, placed: DataFrame) -> DataFrame:
+    """Airport facts plus a row for each airport of ``placed(airport_id, city_id, distance_km)``, marked as such."""
+    columns = [c for c in schemas.FACT_AIRPORTS.names if c != "city_id"]
+    located = parse_airports(airports.where(F.col("country") == "US")).select(*columns).distinct().join(placed, "airport_id")
+    return (facts.select(*columns, "city_id", F.lit(False).alias("placed_by_distance"), F.lit(None).cast("double").alias("distance_km"))
+            .unionByName(located.withColumn("placed_by_distance", F.lit(True))))
+
+
 # Grid used to find nearby cities: cells of CELL_DEGREES in latitude and longitude.
 CELL_DEGREES = 0.5
 LON_CELLS = int(360 / CELL_DEGREES)

@@ -160,6 +160,26 @@ def running_daily(facts: DataFrame) -> DataFrame:
     return daily.withColumn("cumulative_arrivals", F.sum("n_arrivals").over(order))
 
 
+def travellers_present(facts: DataFrame) -> DataFrame:
+    """Per port city and day with an arrival or a departure, how many travellers are in the country at its end.
+
+    Arrivals and departures are counted per day first, so the running totals only cover days, not travellers.
+    Facts that leave before they arrive are left out. ``n_open`` are those present without a recorded departure.
+    """
+    kept = facts.where(F.col("arrival_date").isNotNull() & ~F.coalesce(F.col("departure_date") < F.col("arrival_date"), F.lit(False)))
+    stays = kept.groupBy("port_city_id", "arrival_date", "departure_date").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    arrived = stays.select("port_city_id", F.col("arrival_date").alias("day"), F.col("n").alias("arrived"), none.alias("departed"),
+                           F.when(F.col("departure_date").isNull(), F.col("n")).otherwise(none).alias("opened"))
+    departed = stays.where(F.col("departure_date").isNotNull()).select(
+        "port_city_id", F.col("departure_date").alias("day"), none.alias("arrived"), F.col("n").alias("departed"), none.alias("opened"))
+    days = arrived.unionByName(departed).groupBy("port_city_id", "day").agg(
+        F.sum("arrived").alias("n_arrived"), F.sum("departed").alias("n_departed"), F.sum("opened").alias("_opened"))
+    so_far = Window.partitionBy("port_city_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("port_city_id", "day", "n_arrived", "n_departed", F.sum(F.col("n_arrived") - F.col("n_departed")).over(so_far).alias("n_present"),
+                       F.sum("_opened").over(so_far).alias("n_open"))
+
+
 def busiest_day(facts: DataFrame) -> DataFrame:
     daily = count_by(facts.where(F.col("arrival_date").isNotNull()), ["port_city_id", "arrival_date"])
     days = F.datediff(F.col("arrival_date"), F.lit("1970-01-01").cast("date"))

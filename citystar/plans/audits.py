@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from citystar.functions import folder_date, port_region, state_from_region
 
 
-
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: all rows and NULL rows. One scan per table, one aggregate each."""
     parts = []
@@ -42,13 +41,10 @@ def folder_volumes(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and distinct rows per landed file (``batch_path``) of each source."""
     parts = []
     for name, df in tables.items():
-        rows = df.groupBy("batch_path").agg(F.count(F.lit(1)).alias("n_rows"))
-        distinct = (df.distinct().groupBy("batch_path").agg(F.count(F.lit(1)).alias("n_distinct"))
-                    .withColumnRenamed("batch_path", "_path"))
-        joined = rows.join(distinct, F.col("batch_path").eqNullSafe(F.col("_path")))
-        parts.append(joined.select(F.lit(name).alias("source"), "batch_path",
-                                   folder_date(F.col("batch_path")).alias("folder_date"),
-                                   "n_rows", "n_distinct"))
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        files = copies.groupBy("batch_path").agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+        parts.append(files.select(F.lit(name).alias("source"), "batch_path", folder_date(F.col("batch_path")).alias("folder_date"),
+                                  "n_rows", "n_distinct"))
     return reduce(DataFrame.unionByName, parts)
 
 

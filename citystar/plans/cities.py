@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citystar.functions import latitude_from_text, longitude_from_text
+from citystar.functions import haversine_km, latitude_from_text, longitude_from_text
 from citystar.operators import (
     apply_corrections,
     assign_positions,
@@ -106,3 +106,26 @@ def city_clusters(enriched: DataFrame) -> DataFrame:
     return (components.join(sizes, "component")
             .select(F.col("node").alias("city_id"), F.col("component").alias("cluster_id"),
                     F.col("cluster_size").cast("bigint")))
+
+
+def correction_candidates(enriched: DataFrame, airports: DataFrame, max_km: float = 150.0) -> DataFrame:
+    """For each city of an ambiguous cluster, its station nearest to one of its own airports.
+
+    A cluster is ambiguous when it has several cities or several points. Both coordinates are NULL
+    when the city has no located airport or none within ``max_km``: then no station fits.
+    """
+    stations = (enriched.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+                .select("city_id", "city", "state", "latitude", "longitude").distinct())
+    clustered = stations.join(city_clusters(enriched).select("city_id", "cluster_id"), "city_id")
+    ambiguous = (clustered.groupBy("cluster_id").agg(F.min("city_id").alias("a"), F.max("city_id").alias("b"),
+                                                     F.min(F.struct("latitude", "longitude")).alias("p"), F.max(F.struct("latitude", "longitude")).alias("q"))
+                 .where((F.col("a") < F.col("b")) | (F.col("p") < F.col("q"))).select("cluster_id"))
+    fields = (airports.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+              .select("city_id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")).distinct())
+    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
+    nearest = (clustered.join(ambiguous, "cluster_id").join(fields, "city_id", "left").groupBy("cluster_id", "city_id")
+               .agg(F.min("city").alias("city"), F.min("state").alias("state"),
+                    F.min(F.when(distance.isNotNull(), F.struct(distance.alias("km"), "latitude", "longitude"))).alias("best")))
+    fits = F.col("best.km") <= max_km
+    return nearest.select("cluster_id", "city_id", "city", "state", F.when(fits, F.col("best.latitude")).alias("latitude"),
+                          F.when(fits, F.col("best.longitude")).alias("longitude"), F.col("best.km").alias("distance_km"))

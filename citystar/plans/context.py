@@ -30,6 +30,12 @@ class Inputs:
     def enriched_cities(self) -> DataFrame:
         return cities.enrich_cities(self.numbered_cities, cities.station_points(self.raw.temperature_readings()))
 
+    @cached_property
+    def corrected_cities(self) -> DataFrame:
+        corrected = apply_corrections(self.enriched_cities, self.raw.city_corrections(), ["city", "state"],
+                                      ["latitude", "longitude"])
+        return corrected.select(*schemas.DIMENSION_CITIES.names)
+
     @cached_property
     def city_dimension(self) -> DataFrame:
         """The corrected city dimension, stored once and read back.
@@ -38,10 +44,8 @@ class Inputs:
         so joins against it are planned as broadcasts exactly when it is small enough
         (``spark.sql.autoBroadcastJoinThreshold``), and its lineage stays out of every fact query.
         """
-        corrected = apply_corrections(self.enriched_cities, self.raw.city_corrections(), ["city", "state"],
-                                      ["latitude", "longitude"])
         path = f"{new_work_dir(self.spark, 'inputs')}/dimension_cities"
-        corrected.select(*schemas.DIMENSION_CITIES.names).write.parquet(path)
+        self.corrected_cities.write.parquet(path)
         return self.spark.read.schema(schemas.DIMENSION_CITIES).parquet(path)
 
     @cached_property

@@ -211,6 +211,18 @@ def _q(body: str) -> str:
     return BASE + body
 
 
+_NEAREST = (
+        ", unplaced AS (SELECT DISTINCT airport_id, latitude, longitude FROM airports_parsed WHERE airport_id IN "
+        "(SELECT airport_id FROM airport_reject_rows WHERE reason = 'no_city') AND latitude IS NOT NULL "
+        "AND longitude IS NOT NULL), "
+        "pts AS (SELECT DISTINCT city_id, latitude, longitude FROM cities WHERE latitude IS NOT NULL "
+        "AND longitude IS NOT NULL), "
+        "d AS (SELECT u.airport_id, p.city_id, 2 * 6371.0 * asin(sqrt(pow(sin(radians(p.latitude - u.latitude) / 2), 2) "
+        "+ cos(radians(u.latitude)) * cos(radians(p.latitude)) * pow(sin(radians(p.longitude - u.longitude) / 2), 2))) "
+        "AS distance_km FROM unplaced u CROSS JOIN pts p), "
+        "placed AS (SELECT airport_id, city_id, distance_km FROM (SELECT *, row_number() OVER (PARTITION BY airport_id "
+        "ORDER BY distance_km, city_id) AS r FROM d WHERE distance_km <= 50.0) WHERE r = 1) ")
+
 EXPECTED_SQL: dict[str, str] = {
     "decode_immigration_fields": _q(
         "SELECT record_id, original_id, record_date, record_year, record_month, ins_num, admission_number, "
@@ -462,17 +474,35 @@ EXPECTED_SQL: dict[str, str] = {
         "ON a.latitude = b.latitude AND a.longitude = b.longitude), "
         "reach(u, v) AS (SELECT u, v FROM links UNION SELECT r.u, l.v FROM reach r JOIN links l ON r.v = l.u) "
         "SELECT u AS city_id, min(v) AS cluster_id, count(DISTINCT v) AS cluster_size FROM reach GROUP BY u"),
-    "airport_nearest_city": _q(
-        ", unplaced AS (SELECT DISTINCT airport_id, latitude, longitude FROM airports_parsed WHERE airport_id IN "
-        "(SELECT airport_id FROM airport_reject_rows WHERE reason = 'no_city') AND latitude IS NOT NULL "
-        "AND longitude IS NOT NULL), "
-        "pts AS (SELECT DISTINCT city_id, latitude, longitude FROM cities WHERE latitude IS NOT NULL "
-        "AND longitude IS NOT NULL), "
-        "d AS (SELECT u.airport_id, p.city_id, 2 * 6371.0 * asin(sqrt(pow(sin(radians(p.latitude - u.latitude) / 2), 2) "
-        "+ cos(radians(u.latitude)) * cos(radians(p.latitude)) * pow(sin(radians(p.longitude - u.longitude) / 2), 2))) "
-        "AS distance_km FROM unplaced u CROSS JOIN pts p) "
-        "SELECT airport_id, city_id, distance_km FROM (SELECT *, row_number() OVER (PARTITION BY airport_id "
-        "ORDER BY distance_km, city_id) AS r FROM d WHERE distance_km <= 50.0) WHERE r = 1"),
+    "airport_nearest_city": _q(_NEAREST + "SELECT * FROM placed"),
+    "airport_facts_with_nearest_city": _q(
+        _NEAREST + "SELECT *, false AS placed_by_distance, CAST(NULL AS DOUBLE) AS distance_km FROM airport_facts UNION ALL "
+        "SELECT DISTINCT a.airport_id, a.airport_type, a.airport_name, a.elevation_in_ft, a.gps_code, a.iata_code, a.local_code, "
+        "a.latitude, a.longitude, p.city_id, true, p.distance_km FROM airports_parsed a JOIN placed p USING (airport_id) WHERE a.country = 'US'"),
+    "correction_candidates": _q(
+        ", located AS (SELECT DISTINCT city_id, city, state, latitude, longitude FROM enriched_cities "
+        "WHERE latitude IS NOT NULL AND longitude IS NOT NULL), "
+        "links AS (SELECT DISTINCT a.city_id AS u, b.city_id AS v FROM located a JOIN located b "
+        "ON a.latitude = b.latitude AND a.longitude = b.longitude), "
+        "reach(u, v) AS (SELECT u, v FROM links UNION SELECT r.u, l.v FROM reach r JOIN links l ON r.v = l.u), "
+        "clusters AS (SELECT u AS city_id, min(v) AS cluster_id FROM reach GROUP BY u), "
+        "stations AS (SELECT * FROM located JOIN clusters USING (city_id)), "
+        "ambiguous AS (SELECT cluster_id FROM stations GROUP BY cluster_id "
+        "HAVING count(DISTINCT city_id) > 1 OR count(DISTINCT (latitude, longitude)) > 1), "
+        "pairs AS (SELECT s.*, 2 * 6371.0 * asin(sqrt(pow(sin(radians(a.latitude - s.latitude) / 2), 2) "
+        "+ cos(radians(s.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - s.longitude) / 2), 2))) AS km "
+        "FROM stations s LEFT JOIN airport_facts a ON a.city_id = s.city_id AND a.latitude IS NOT NULL AND a.longitude IS NOT NULL "
+        "WHERE s.cluster_id IN (FROM ambiguous)) "
+        "SELECT cluster_id, city_id, city, state, CASE WHEN km <= 150 THEN latitude END AS latitude, "
+        "CASE WHEN km <= 150 THEN longitude END AS longitude, km AS distance_km FROM pairs "
+        "QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY km NULLS LAST, latitude, longitude) = 1"),
+    "travellers_present_by_day": _q(
+        ", stays AS (SELECT port_city_id, arrival_date AS a, departure_date AS d FROM stored_arrivals "
+        "WHERE arrival_date IS NOT NULL AND (departure_date IS NULL OR departure_date >= arrival_date)), "
+        "days AS (SELECT port_city_id, a AS day FROM stays UNION SELECT port_city_id, d FROM stays WHERE d IS NOT NULL) "
+        "SELECT port_city_id, day, count(*) FILTER (WHERE a = day) AS n_arrived, count(*) FILTER (WHERE d = day) AS n_departed, "
+        "count(*) FILTER (WHERE a <= day AND (d IS NULL OR d > day)) AS n_present, count(*) FILTER (WHERE a <= day AND d IS NULL) AS n_open "
+        "FROM days JOIN stays USING (port_city_id) GROUP BY port_city_id, day"),
     "preview_failing_rows": _q(
         "SELECT CAST(row_number() OVER (ORDER BY reason ASC NULLS FIRST, batch_path ASC NULLS FIRST, cicid ASC "
         "NULLS FIRST, i94port ASC NULLS FIRST, i94addr ASC NULLS FIRST) AS INTEGER) AS position, cicid, batch_path, "

@@ -7,20 +7,16 @@ Analyses over stored facts use the facts a complete catch-up over all landed fol
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citystar.functions import folder_date
-from citystar.operators import check_overlap, first_landing, gate
+from citystar.operators import check_not_empty, check_overlap, first_landing, gate
 from citystar.plans import airports, arrivals, audits, build, cities, codes, immigration, temperature
 from citystar.plans.context import Inputs
 from citystar.session import new_work_dir
 from citystar.sources import Warehouse, schemas
 
-DEFAULT_DAY = dt.date(2016, 7, 4)
-
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, new_work_dir(spark, label))
@@ -115,19 +111,16 @@ def build_transport_mode_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- fact loads ------------------------------------------------------------------------------
 
-def _stored_dimensions(spark: SparkSession, inputs: Inputs, label: str) -> Warehouse:
-    """A fresh warehouse holding the city, port, visa and mode dimensions, for fact loads to read."""
+def _stored_cities(spark: SparkSession, inputs: Inputs, label: str) -> Warehouse:
+    """A fresh warehouse holding the city dimension, for fact loads to read."""
     wh = _warehouse(spark, label)
-    build.store_city_dimension(wh, inputs.city_dimension)
-    build.store_table(wh, "port_code", inputs.ports)
-    build.store_table(wh, "visa_type", inputs.raw.visa_types())
-    build.store_table(wh, "transportation_mode", inputs.raw.transport_modes())
+    build.store_city_dimension(wh, inputs.corrected_cities)
     return wh
 
 
 def load_airport_facts(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    wh = _stored_dimensions(spark, inputs, "airport-facts")
+    wh = _stored_cities(spark, inputs, "airport-facts")
     facts = airports.airport_facts(inputs.raw.airport_codes(), wh.read("dimension_cities"))
     build.store_table(wh, "fact_airports", facts)
     return wh.read("fact_airports")
@@ -135,7 +128,7 @@ def load_airport_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def load_temperature_facts(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    wh = _stored_dimensions(spark, inputs, "temperature-facts")
+    wh = _stored_cities(spark, inputs, "temperature-facts")
     wh.append("fact_temperature", temperature.temperature_facts(inputs.raw.temperature_readings(),
                                                                 wh.read("dimension_cities")))
     return wh.read("fact_temperature")
@@ -143,7 +136,10 @@ def load_temperature_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def load_immigration_facts(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    wh = _stored_dimensions(spark, inputs, "immigration-facts")
+    wh = _stored_cities(spark, inputs, "immigration-facts")
+    build.store_table(wh, "port_code", inputs.ports)
+    build.store_table(wh, "visa_type", inputs.raw.visa_types())
+    build.store_table(wh, "transportation_mode", inputs.raw.transport_modes())
     facts = immigration.arrival_facts(inputs.decoded_arrivals, wh.read("transportation_mode"),
                                       wh.read("visa_type"), wh.read("port_code"), wh.read("dimension_cities"))
     wh.append("fact_immigration", facts)
@@ -327,6 +323,10 @@ def running_arrivals_per_city(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.running_daily(Inputs(spark, root).stored_arrivals)
 
 
+def travellers_present_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals.travellers_present(Inputs(spark, root).stored_arrivals)
+
+
 def busiest_day_per_port_city(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.busiest_day(Inputs(spark, root).stored_arrivals)
 
@@ -383,9 +383,7 @@ def airports_by_state_and_type(spark: SparkSession, root: str) -> DataFrame:
     return airports.airports_by_state_and_type(Inputs(spark, root).raw.airport_codes())
 
 
-def airport_nearest_city(spark: SparkSession, root: str) -> DataFrame:
-    """Place US airports whose municipality matched no city at the nearest city within 50 km."""
-    inputs = Inputs(spark, root)
+def _placed_by_distance(inputs: Inputs) -> DataFrame:
     rejects = airports.airport_rejects(inputs.raw.airport_codes(), inputs.city_dimension)
     unplaced = rejects.where(F.col("reason") == "no_city").select("airport_id").distinct()
     located = (airports.parse_airports(inputs.raw.airport_codes())
@@ -395,6 +393,26 @@ def airport_nearest_city(spark: SparkSession, root: str) -> DataFrame:
     return airports.nearest_city(located, inputs.city_dimension)
 
 
+def airport_nearest_city(spark: SparkSession, root: str) -> DataFrame:
+    """Place US airports whose municipality matched no city at the nearest city within 50 km."""
+    return _placed_by_distance(Inputs(spark, root))
+
+
+def airport_facts_with_nearest_city(spark: SparkSession, root: str) -> DataFrame:
+    """The airport facts with the airports placed by distance, stored by city and read back."""
+    inputs = Inputs(spark, root)
+    facts = airports.with_nearest_cities(inputs.airport_facts, inputs.raw.airport_codes(), _placed_by_distance(inputs))
+    stored = _warehouse(spark, "placed-airports").replace_side("airports/placed_airports.parquet", facts, ["city_id"])
+    gate(check_not_empty(stored, "placed_airports"))
+    return stored
+
+
+def correction_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """A proposed coordinate correction for each city whose stations are ambiguous."""
+    inputs = Inputs(spark, root)
+    return cities.correction_candidates(inputs.enriched_cities, inputs.airport_facts)
+
+
 def race_share_by_city(spark: SparkSession, root: str) -> DataFrame:
     return audits.race_shares(Inputs(spark, root).race_facts)
 

@@ -14,7 +14,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CATEGORIES = ["visa_type", "visa_category", "transportation_mode", "age_band", "admitted_days_band",
+CATEGORIES = ["visa_type_level", "visa_category_level", "transportation_mode_level", "age_band", "admitted_days_band",
               "citizen_code"]
 
 
@@ -33,9 +33,7 @@ def traits(facts: DataFrame) -> DataFrame:
         "age_band": F.coalesce((F.floor(age / 10) * 10).cast("string"), F.lit("none")),
         "admitted_days_band": _band(admitted, [0, 30, 90, 180, 365]),
         "citizen_code": F.coalesce(F.col("country_of_citizen_code").cast("string"), F.lit("none")),
-        "visa_type": F.coalesce(F.col("visa_type"), F.lit("none")),
-        "visa_category": F.coalesce(F.col("visa_category"), F.lit("none")),
-        "transportation_mode": F.coalesce(F.col("transportation_mode"), F.lit("none")),
+        **{f"{c}_level": F.coalesce(F.col(c), F.lit("none")) for c in ("visa_type", "visa_category", "transportation_mode")},
     })
 
 
@@ -46,12 +44,12 @@ def closed_records(facts: DataFrame) -> DataFrame:
 
 
 def fit(closed: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
+    indexer = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_ix" for c in CATEGORIES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
-    return Pipeline(stages=[*indexers, encoder, assembler, model]).fit(closed)
+    return Pipeline(stages=[indexer, encoder, assembler, model]).fit(closed)
 
 
 def probability_of_overstay(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -62,8 +60,12 @@ def probability_of_overstay(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def score_open_records(facts: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """Risk of overstaying for every stored record without a departure."""
+    """Risk of overstaying for every stored record without a departure.
+
+    Records without an admitted-until date can't overstay one; their risk is NULL.
+    """
     model = model or fit(closed_records(facts))
     open_rows = traits(facts.where(F.col("departure_date").isNull()))
     return probability_of_overstay(model, open_rows).select(
-        "record_id", "port_city_id", "visa_type", "arrival_date", "admission_date", "overstay_risk")
+        "record_id", "port_city_id", "visa_type", "arrival_date", "admission_date",
+        F.when(F.col("admission_date").isNotNull(), F.col("overstay_risk")).alias("overstay_risk"))

@@ -46,9 +46,6 @@ TABLES: dict[str, TableSpec] = {
     ]
 }
 
-# Order in which a full build writes the tables.
-BUILD_ORDER = list(TABLES)
-
 
 def _writer(df: DataFrame, partition_by: tuple[str, ...]):
     if partition_by:
@@ -80,6 +77,17 @@ class Warehouse:
         spec = TABLES[name]
         return self.spark.read.schema(spec.schema).parquet(self.path(name)).select(*spec.schema.names)
 
+    def stored_types(self, name: str) -> dict[str, str]:
+        """Column types as all files of the table hold them; a table stored without rows has its declared ones."""
+        spec = TABLES[name]
+        try:
+            found = self.spark.read.option("mergeSchema", "true").parquet(self.path(name)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            found = spec.schema
+        return {field.name: field.dataType.simpleString() for field in found}
+
     def read_or_empty(self, name: str) -> DataFrame:
         """Read a stored table, or an empty one with its schema when it was never written."""
         if self.exists(name):
@@ -96,11 +104,11 @@ class Warehouse:
         """Path of a side table (reports, rejects) stored under the warehouse root."""
         return f"{self.root}/{relative}"
 
-    def replace_side(self, relative: str, df: DataFrame) -> DataFrame:
+    def replace_side(self, relative: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace a side table and return it read back."""
         path = self.side_path(relative)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        _writer(df, tuple(partition_by or ())).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` under the table's partitioning; earlier rows stay untouched."""

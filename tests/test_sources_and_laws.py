@@ -66,3 +66,30 @@ def test_raw_rows_are_loaded_or_rejected(spark):
     kept = resolved.where(F.col("reason").isNull()).count()
     assert kept + resolved.where(F.col("reason").isNotNull()).count() == resolved.count()
     assert inputs.arrival_facts.count() >= kept
+
+
+def test_stored_tables_report_what_their_files_hold(spark, scratch):
+    from citystar.sources import TABLES, Warehouse
+    from citystar.streaming.build import read_back_schemas
+
+    wh = Warehouse(spark, scratch)
+    for name, spec in TABLES.items():
+        wh.replace(name, spark.createDataFrame([], spec.schema))
+    declared = [(name, i, f.name, f.dataType.simpleString()) for name, spec in TABLES.items() for i, f in enumerate(spec.schema.fields, 1)]
+    assert [tuple(r) for r in read_back_schemas(wh).collect()] == declared
+    # Made up for the test: a table whose files lack one column and hold another in the wrong type.
+    spark.createDataFrame([("1",)], "visa_id string").write.mode("overwrite").parquet(wh.path("visa_type"))
+    found = {r.column_name: r.data_type for r in read_back_schemas(wh).where("table_name = 'visa_type'").collect()}
+    assert found == {"visa_id": "string", "visa_type": "missing"}
+
+
+def test_only_keys_delivered_again_are_joined_to_the_facts(spark):
+    from citystar.operators import first_landing
+
+    rows = [("a", "2016-07-01"), ("a", "2016-07-01"), ("a", "2016-07-02"), ("b", "2016-07-03"), (None, "2016-07-02"), ("c", None)]
+    facts = spark.createDataFrame(rows, "record_id string, day string").selectExpr("record_id", "CAST(day AS DATE) AS folder_date")
+    kept = first_landing(facts)
+    assert sorted(str((r.record_id, str(r.folder_date))) for r in kept.collect()) == sorted(
+        str(r) for r in [("a", "2016-07-01"), ("a", "2016-07-01"), ("b", "2016-07-03"), (None, "2016-07-02")])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
