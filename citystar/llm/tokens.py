@@ -2,8 +2,9 @@
 
 Most tokenizers never build a token across the border between two words, so a text's ids are its
 words' ids in a row. Each Python worker keeps the ids of the words it has met and encodes only new
-ones, many in one call. Where the tokenizer or the spacing of a text doesn't allow that, the whole
-text is encoded as it is; the ids are the library's own either way.
+ones: plain letters go straight to the tokenizer's BPE model, anything else through the whole tokenizer.
+Where the tokenizer or the spacing of a text doesn't allow that, the whole text is encoded as it is; the
+ids are the library's own either way.
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ import functools
 import json
 import os
 import re
-
-import numpy as np
+import struct
+from collections.abc import Callable
 
 #: A space after white space is only a border if a word follows it.
 _UNCLEAR_SPACES = re.compile(r"\s (?:\s|\Z)")
+#: Borders that every supported tokenizer keeps inside a word: Latin letters, closing punctuation, a line's end.
+_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,!?;:]+|(?<=\S)\n(?=\S)")
+#: Byte-level vocabularies write each byte as one letter: those without a visible one of their own take the letters from 256 on.
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 100
 
@@ -26,14 +31,28 @@ def _word_prefix(config: dict) -> str | None:
     before, normal = config.get("pre_tokenizer") or {}, config.get("normalizer")
     if before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and normal is None:
         return " "
-    split = (before.get("pretokenizers") or [before])[0]
-    if split.get("type") == "Split" and split.get("behavior") == "Removed" and split.get("invert"):
-        pattern = split["pattern"].get("Regex", "")  # what it matches are the words; it must not match a space
-        if "[^\\s" in pattern and not re.search(r" |(?<!\^)\\s", pattern):
+    steps = before.get("pretokenizers") or [before]
+    if [s.get("type") for s in steps] == ["Split", "ByteLevel"] and steps[0].get("behavior") == "Removed" and steps[0].get("invert"):
+        pattern = steps[0]["pattern"].get("Regex", "")  # what it matches are the words; it must not match a space
+        if "[^\\s" in pattern and "\\p{L}" in pattern and not re.search(r" |(?<!\^)\\s", pattern):
             return ""
     return None
 
 
+class _Words(dict):
+    """The ids of words; one that is asked for first is encoded then."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids without added special tokens."""
 
@@ -44,57 +63,46 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         self._tokenizer = Tokenizer.from_file(path)
-        marks = [t for t in config.get("added_tokens") or [] if t.get("special") and not (t.get("lstrip") or t.get("rstrip") or t.get("single_word"))]
-        plain = not config.get("truncation") and not config.get("padding") and all(" " not in t["content"] for t in config.get("added_tokens") or [])
-        self._prefix = _word_prefix(config) if marks and plain else None
-        self._mark, self._mark_id = (marks[0]["content"], marks[0]["id"]) if marks else ("", -1)
-        self._known: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._lower = "Lowercase" in json.dumps(config.get("normalizer"))
+        plain = (config["model"].get("type") == "BPE" and not config.get("truncation") and not config.get("padding")
+                 and not any(re.search(r"\s", t["content"]) or _PARTS.fullmatch(t["content"]) or t.get("lstrip") or t.get("rstrip") or t.get("single_word")
+                             for t in config.get("added_tokens") or []))
+        self._prefix = _word_prefix(config) if plain else None
+        self._words, self._marks = _Words(self._word), _Words(self._whole)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, a special token between them, 200 at a time."""
-        known = self._known
-        for word in [w for w in words if self._mark in w]:
-            known[word] = self._whole(self._prefix + word)
-        words = [w for w in words if self._mark not in w]
-        groups = [words[k:k + 200] for k in range(0, len(words), 200)]
-        joined = [self._mark.join([self._prefix + w for w in group]) for group in groups]
-        for k in range(0, len(groups), 64):
-            for group, coded in zip(groups[k:k + 64], self._tokenizer.encode_batch(joined[k:k + 64], add_special_tokens=False), strict=True):
-                ids = np.array(coded.ids, "<u4")
-                ends = [*np.flatnonzero(ids == self._mark_id).tolist(), len(ids)]
-                raw, start = ids.tobytes(), 0
-                for word, end in zip(group, ends, strict=True):
-                    known[word] = raw[4 * start:4 * end]
-                    start = end + 1
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _letters(self, text: str) -> bytes:
+        """The ids of Latin letters, which may follow a space."""
+        if self._lower:
+            text = text.lower()
+        ids = [token.id for token in self._model.tokenize(text.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word after a space."""
+        parts = _PARTS.findall(word)
+        if not parts or sum(map(len, parts)) < len(word):
+            return self._whole(self._prefix + word)
+        if len(parts) > 1:
+            return self._words[parts[0]] + b"".join([self._letters(p) if p[0].isalpha() else self._marks[p] for p in parts[1:]])
+        return self._letters(self._prefix + word) if word[0].isalpha() else self._whole(self._prefix + word)
+
+    def _text(self, text: str) -> bytes:
+        if self._prefix is None or self._prefix and _UNCLEAR_SPACES.search(text):
+            return self._whole(text)
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words.clear()
+        words = text.split(" ")
+        first = self._whole(words.pop(0)) if self._prefix else b""
+        return first + b"".join(map(self._words.__getitem__, words))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null gives none."""
-        if self._prefix is None:
-            return [self._whole(t) if t else b"" for t in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        cut = [None if not t or self._prefix and _UNCLEAR_SPACES.search(t) else t.split(" ") for t in texts]
-        new: set[str] = set()
-        for words in cut:
-            if words:
-                new.update(words[1:] if self._prefix else words)
-        new.difference_update(self._known)
-        self._learn(list(new))
-        known, out = self._known, []
-        for text, words in zip(texts, cut, strict=True):
-            if words is None:
-                out.append(self._whole(text) if text else b"")
-            elif self._prefix:
-                out.append(b"".join([self._whole(words[0]), *map(known.__getitem__, words[1:])]))
-            else:
-                out.append(b"".join(map(known.__getitem__, words)))
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        return out
+        return [self._text(t) if t else b"" for t in texts]
 
 
 @functools.cache
