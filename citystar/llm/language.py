@@ -5,7 +5,9 @@ the sum over all ways to cut it into pieces, found by a forward pass; a text's i
 words. The probabilities are learnt by expectation-maximisation from words with a known language.
 Numpy runs the passes for all distinct words of a batch with the same length together.
 
-Words are runs of letters and non-ASCII characters, cut after 24 characters. A text that is null or has
+Words are runs of letters and non-ASCII characters. Long ones, such as whole clauses in a script without
+spaces, are cut into parts of 24 characters. Each language learns from its own sample of documents and words,
+so that neither a rare one nor one with few repeated words is crowded out. A text that is null or has
 no letter gets ``und`` and score 0, as does every text if there is nothing to learn from. Repeated rows are
 judged alike; an empty table gives no rows.
 """
@@ -21,11 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citystar.llm.folds import bounded_sample, held_out
+from citystar.llm.folds import held_out
 from citystar.llm.words import NO_LETTERS, slices, span_hashes, text_bytes, word_spans
 
+#: Documents and distinct words that each language is learnt from.
 MOST_DOCUMENTS = 4_000
 MOST_WORDS = 100_000
+MOST_TOGETHER = 20_000
 LONGEST_PART = 24
 LONGEST_PIECE = 10
 UNKNOWN = "und"
@@ -53,12 +57,13 @@ def _running(codes: np.ndarray) -> np.ndarray:
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Code points and places of the words of each length."""
+    """Code points and places of words of equal length, at most ``MOST_TOGETHER`` at once."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     array = np.array(words, dtype=object)
     for length in np.unique(lengths):
-        at = np.flatnonzero(lengths == length)
-        yield array[at].astype(f"U{length}").view(np.uint32).reshape(len(at), length).astype(np.uint64), at
+        same = np.flatnonzero(lengths == length)
+        for at in (same[k:k + MOST_TOGETHER] for k in range(0, len(same), MOST_TOGETHER)):
+            yield array[at].astype(f"U{length}").view(np.uint32).reshape(len(at), length).astype(np.uint64), at
 
 
 @dataclass
@@ -96,9 +101,7 @@ class Model:
         """A row for each word, a column for each language."""
         out = np.zeros((len(words), len(self.languages)))
         for codes, at in _by_length(words):
-            for k in range(0, len(at), 20_000):
-                part = codes[k:k + 20_000]
-                out[at[k:k + 20_000]] = np.log(self._forward(self._lattice(part), *part.shape)[-1])
+            out[at] = np.log(self._forward(self._lattice(codes), *codes.shape)[-1])
         return out
 
     def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
@@ -149,23 +152,45 @@ def _cut(words: list[str]) -> tuple[list[str], np.ndarray]:
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, text, place = _parts(batch.column("text"))
+        parts, word = _cut(words)
         lang = batch.column("lang").dictionary_encode()
-        code = lang.indices.to_numpy()[text]
-        pairs, n = np.unique(place * len(lang.dictionary) + code, return_counts=True)
-        named = lang.dictionary.take(pa.array(pairs % max(1, len(lang.dictionary))))
-        yield pa.RecordBatch.from_pydict({"lang": named, "word": pa.array([words[k][:LONGEST_PART] for k in pairs // max(1, len(lang.dictionary))], pa.string()), "n": n})
+        code, n_langs = lang.indices.to_numpy()[text], max(1, len(lang.dictionary))
+        pairs, n = np.unique(place * n_langs + code, return_counts=True)
+        first = np.searchsorted(word, np.arange(len(words) + 1))
+        size = np.diff(first)[pairs // n_langs]
+        pair = np.repeat(np.arange(len(pairs)), size)
+        part = np.arange(len(pair)) + (first[pairs // n_langs] - np.cumsum(size) + size)[pair]
+        named = lang.dictionary.take(pa.array(pairs[pair] % n_langs))
+        yield pa.RecordBatch.from_pydict({"lang": named, "word": pa.array([parts[k] for k in part], pa.string()), "n": n[pair]})
+
+
+def _chance(*columns: str) -> Column:
+    """A number from 0 to 1 for each row, the same one each time."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / (1 << 30)
+
+
+def _commonest(counted: DataFrame, most: int) -> DataFrame:
+    """About ``most`` words of each language of ``counted(lang, word, n)``: the commonest, and of equally common ones an even share."""
+    levels = counted.groupBy("lang", "n").agg(F.count("*").alias("words")).toPandas().sort_values(["lang", "n"], ascending=[True, False])
+    before = levels.groupby("lang")["words"].cumsum() - levels["words"]
+    shares = zip(levels["lang"].tolist(), levels["n"].tolist(), ((most - before) / levels["words"]).tolist(), strict=True)
+    table = counted.sparkSession.createDataFrame(list(shares), "lang string, n long, share double")
+    return counted.join(F.broadcast(table), ["lang", "n"]).where(_chance("word") < F.col("share")).select("lang", "word", "n")
 
 
 def train(docs: DataFrame, tokenizer: str, most_documents: int = MOST_DOCUMENTS, most_words: int = MOST_WORDS) -> Model:
-    """Learn from at most ``most_documents`` documents with a language that aren't held out, and their commonest words."""
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select("doc_id")
-    texts = docs.select("doc_id", "lang", "text").join(F.broadcast(bounded_sample(known, most_documents).distinct()), "doc_id").where("lang IS NOT NULL")
-    counted = texts.mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "word", "lang").limit(most_words).toPandas()
-    table = rows.pivot_table(index="word", columns="lang", values="n", fill_value=0, aggfunc="sum")
-    if table.empty:
+    """Learn each language from about ``most_documents`` of its documents that aren't held out, and their ``most_words`` commonest words."""
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select("doc_id", "lang", "text")
+    shares = known.groupBy("lang").agg((most_documents / F.count("*")).alias("share"))
+    texts = known.join(F.broadcast(shares), "lang").where(_chance("doc_id", "text") < F.col("share"))
+    counted = texts.select("lang", "text").mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).persist()
+    rows = _commonest(counted, most_words).toPandas().sort_values(["lang", "word"])
+    counted.unpersist()
+    if rows.empty:
         return Model([], np.zeros(0, np.uint64), np.zeros((1, 0)))
-    return fit(list(table.index), table.to_numpy(float), list(table.columns), vocabulary(tokenizer))
+    pieces = vocabulary(tokenizer)
+    models = [fit(own["word"].tolist(), own[["n"]].to_numpy(float), [lang], pieces) for lang, own in rows.groupby("lang")]
+    return Model([m.languages[0] for m in models], pieces, np.column_stack([m.chances for m in models]))
 
 
 def _predicted(batch: pa.RecordBatch, model: Model) -> tuple[pa.Array, np.ndarray]:

@@ -136,6 +136,19 @@ def test_language_is_told_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_scripts_without_spaces_are_learnt_whole(spark):
+    """Runs start alike in two languages and go on differently; a third has more words than are learnt. All text is made up."""
+    rng, texts, langs = random.Random(5), [], {}
+    endings = {"ja": "のにはをたがでてとしれさ", "zh": "的是不了我这们来说为你个"}
+    for k in range(240):
+        lang = langs[k] = ("en", "ja", "zh")[k % 3]
+        latin = " ".join("".join(rng.choices("etaoinshr", k=6)) for _ in range(30))
+        texts.append(latin if lang == "en" else "".join(rng.choices("山川水火木金土日月人", k=24)) + "".join(rng.choices(endings[lang], k=40)))
+    docs = documents(spark, texts, langs)
+    model = language.train(docs, tokenizer_file("piece_bpe_32k.model"), most_words=100)
+    assert {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()} == langs
+
+
 def test_toxic_texts_score_higher(spark):
     texts = [*ODD, *[prose(30, k) + (" you awful fool" if k % 4 == 0 else "") for k in range(400)]]
     docs = documents(spark, texts)
