@@ -224,15 +224,19 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def with_language(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs`` whose language can be told, with null in ``lang`` replaced by the prediction."""
+    """The rows of ``docs`` whose text has a letter, with null in ``lang`` replaced by the prediction.
+
+    Null stays if the model knows no language.
+    """
 
     columns = docs.columns
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lang, _ = _predicted(batch, model)
+            lang = pc.if_else(pc.equal(lang, UNKNOWN), pa.scalar(None, pa.string()), lang)
             at = batch.schema.get_field_index("lang")
             filled = batch.set_column(at, batch.schema.field("lang"), pc.coalesce(batch.column("lang"), lang.cast(batch.schema.field("lang").type)))
-            yield filled.filter(pc.not_equal(lang, UNKNOWN)).select(columns)
+            yield filled.filter(batch.column("__lettered")).select(columns)
 
     return docs.withColumn("__lettered", _lettered()).mapInArrow(known, docs.schema)

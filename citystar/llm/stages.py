@@ -23,7 +23,7 @@ def _with_verdict(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a letter; ``lang`` becomes the predicted language where it was null."""
+    """Drop texts without a letter; ``lang`` becomes the predicted language where it was null and there are labelled texts to learn from."""
     model = language.train(docs, tokenizer_file("piece_bpe_32k.model"))
     return language.with_language(docs, model)
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from citystar.llm import language, mixing, personal_data, quality, stages, toxicity
 from citystar.llm.folds import held_out
@@ -163,5 +164,7 @@ def test_stages_keep_columns_and_clean_documents(spark):
     docs = documents(spark, texts, {i: "en" for i in range(9, len(texts))})
     known = stages.keep_known_languages(spark, docs, "")
     assert known.columns == docs.columns and {r.doc_id for r in known.collect()} == set(range(len(texts))) - {0, 1, 2, 3}
+    unlabelled = stages.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()
+    assert {(r.doc_id, r.lang) for r in unlabelled} == {(i, None) for i in range(4, len(texts))}
     single = stages.keep_one_of_each_group(spark, docs, "")
     assert single.columns == docs.columns and {r.doc_id for r in single.collect()} == set(range(len(texts))) - {10}
