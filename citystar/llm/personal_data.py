@@ -69,6 +69,21 @@ def pattern_spans(text: str, checked: bool = True) -> list[Span]:
     return [(start, end, kind) for start, _, end, kind in sorted(spans)]
 
 
+def united(spans: list[Span]) -> list[Span]:
+    """Spans that overlap as one, by start; it has the kind of the longest among them."""
+    out: list[Span] = []
+    longest = 0
+    for start, end, kind in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))):
+        if not out or start >= out[-1][1]:
+            out.append((start, end, kind))
+            longest = end - start
+            continue
+        first, last, its_kind = out[-1]
+        out[-1] = first, max(last, end), kind if end - start > longest else its_kind
+        longest = max(longest, end - start)
+    return out
+
+
 def as_text(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
@@ -247,7 +262,7 @@ def find(docs: DataFrame, chain: Chain, replace: bool = False) -> DataFrame:
 
     Returns ``doc_id``, the number of pattern matches of each kind, ``base_sha256`` of those matches and all
     ``spans`` as ``kind:start:end`` in code points. With ``replace`` it returns the columns of ``docs`` instead, with each
-    span in ``text`` replaced by its kind in angle brackets and ``n_chars``, if there, brought in line.
+    span in ``text``, or union of overlapping ones, replaced by its kind in angle brackets and ``n_chars``, if there, brought in line.
     """
 
     def spans(batch: pa.RecordBatch) -> Iterator[tuple[str | None, list[Span], list[Span]]]:
@@ -274,12 +289,8 @@ def find(docs: DataFrame, chain: Chain, replace: bool = False) -> DataFrame:
         for batch in slices(batches):
             texts = []
             for value, base, more in spans(batch):
-                last = len(value or "")
-                for start, end, kind in sorted(base + more, reverse=True):
-                    if end <= last:
-                        value, last = f"{value[:start]}<{kind}>{value[end:]}", start
-                    elif start < last:
-                        value, last = f"{value[:start]}{value[last:]}", start
+                for start, end, kind in reversed(united(base + more)):
+                    value = f"{value[:start]}<{kind}>{value[end:]}"
                 texts.append(value)
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field("text"), pa.array(texts, batch.schema.field("text").type))

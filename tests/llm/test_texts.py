@@ -94,6 +94,14 @@ def test_personal_data_patterns_and_added_spans(spark):
     assert personal_data.find(docs.limit(0), chain).isEmpty()
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    """Addresses and numbers are made up."""
+    texts = ["to a.4111111111111111.doe@x.example now", "a.10.0.0.7.b@x.example", "call +4111 1111 1111 111 ok", "10.0.0.7 b@x.example"]
+    nothing_added = personal_data.fit(np.zeros((0, 1), int), np.zeros((0, 1), int))
+    masked = personal_data.find(documents(spark, texts), nothing_added, replace=True)
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == ["to <email> now", "<email>", "call <phone> ok", "<ip> <email>"]
+
+
 def test_viterbi_equals_trying_all_labels():
     rng = np.random.default_rng(2)
     chain = personal_data.Chain(rng.normal(0, 3, (personal_data._SHAPES, 5)), rng.uniform(-1, 1, (5, 5)))
