@@ -2,8 +2,9 @@
 
 A text is the set of its terms (runs of letters, without case). Besides a weight, each term has a short
 vector, and the products of the vectors add what two terms mean together, such as an insult next to a
-mention of a group. Only terms whose share of toxic texts clearly differs from chance have parameters;
-else the small weights of a long text's many usual words would add up.
+mention of a group. Only terms whose share of toxic texts clearly differs from chance have weights; else the
+small weights of a long text's many usual words would add up. Terms that are harmless alone have vectors if they
+form a pair that is toxic more often than chance allows, in texts that the single terms don't explain.
 
 Null and empty texts have no terms and get the score of the intercept. Repeated rows are scored alike;
 rows without a label are not learnt from; an empty table gives no rows. If there is nothing to learn
@@ -29,6 +30,9 @@ MOST_LABELLED = 20_000
 #: Training texts that must share a term, and standard errors by which its toxic ones must differ from the average.
 LEAST_TEXTS = 3
 CLEAR_DIFFERENCE = 4.0
+#: Chance that any pair of harmless terms is taken for a toxic one; terms and texts that are compared at once.
+FALSE_PAIR = 0.01
+TERMS_AT_ONCE, TEXTS_AT_ONCE = 1_000, 1_000
 
 
 @dataclass
@@ -68,18 +72,66 @@ def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic"), "terms": terms})
 
 
-def fit(terms: list[np.ndarray], toxic: np.ndarray, epochs: int = 12, rate: float = 0.1, decay: float = 1e-4) -> Machine:
-    """Fit by mini-batches with adaptive steps."""
+def _places(terms: list[np.ndarray], known: np.ndarray) -> list[np.ndarray]:
+    """For each text, the places in ``known`` of those of its terms that are there."""
+    place = np.full(BUCKETS, -1)
+    place[known] = np.arange(len(known))
+    return [p[p >= 0] for p in (place[t] for t in terms)]
+
+
+def _paired(terms: list[np.ndarray], toxic: np.ndarray, machine: Machine) -> np.ndarray:
+    """Terms of the pairs that are clearly toxic together, judged by the texts that ``machine`` doesn't find toxic.
+
+    A pair counts if the Chernoff bound of its number of toxic texts, times the number of pairs, is below ``FALSE_PAIR``.
+    """
+    rows = _places(terms, machine.terms)
+    score = machine.score(np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows), len(rows))
+    open_ = np.flatnonzero(score < 0.5)
+    open_ = open_[np.argsort(-toxic[open_], kind="stable")]
+    n_toxic = int(toxic[open_].sum())
+    if not 0 < n_toxic < len(open_):
+        return np.zeros(0, np.int64)
+    share, terms = n_toxic / len(open_), [terms[k] for k in open_]
+    frequent = np.count_nonzero(np.bincount(np.concatenate(terms), minlength=BUCKETS) >= LEAST_TEXTS)
+    needed = 2 * np.log(max(1, frequent)) - np.log(FALSE_PAIR)
+    least = max(LEAST_TEXTS, needed / -np.log(share))
+    known = np.flatnonzero(np.bincount(np.concatenate(terms[:n_toxic]), minlength=BUCKETS) >= least)
+    rows, found = _places(terms, known), np.zeros(len(known), bool)
+    for first in range(0, len(known), TERMS_AT_ONCE):
+        both = np.zeros((2, min(TERMS_AT_ONCE, len(known) - first), len(known) - first), np.float32)
+        for kind, part in enumerate((rows[:n_toxic], rows[n_toxic:])):
+            for k in range(0, len(part), TEXTS_AT_ONCE):
+                there = np.zeros((len(part[k:k + TEXTS_AT_ONCE]), len(known)), np.float32)
+                for text, own in zip(there, part[k:k + TEXTS_AT_ONCE], strict=True):
+                    text[own] = 1
+                both[kind] += there[:, first:first + TERMS_AT_ONCE].T @ there[:, first:]
+        one, other = np.nonzero(np.triu(both[0] >= least, 1))
+        bad, good = both[:, one, other].astype(float)
+        part = bad / (bad + good)
+        evidence = bad * np.log(part / share) + good * np.log(np.maximum(1 - part, 1e-9) / (1 - share))
+        clear = (part > share) & (evidence > needed)
+        found[first + one[clear]] = found[first + other[clear]] = True
+    return known[found]
+
+
+def fit(terms: list[np.ndarray], toxic: np.ndarray) -> Machine:
+    """Fit to texts, given as sets of terms, first with the terms that are telling alone, then with those of toxic pairs too."""
     if not len(terms):
         return Machine(0.0, np.zeros(0, np.int64), np.zeros(0), np.zeros((0, FACTORS)))
-    rng = np.random.default_rng(0)
     share = np.clip(toxic.mean(), 0.001, 0.999)
     texts = np.bincount(np.concatenate(terms), minlength=BUCKETS)
     bad = np.bincount(np.concatenate(terms), np.repeat(toxic, [len(t) for t in terms]), BUCKETS)
-    known = np.flatnonzero((texts >= LEAST_TEXTS) & (np.abs(bad - share * texts) > CLEAR_DIFFERENCE * np.sqrt(share * (1 - share) * texts)))
-    place = np.full(BUCKETS, -1)
-    place[known] = np.arange(len(known))
-    rows = [p[p >= 0] for p in (place[t] for t in terms)]
+    alone = np.flatnonzero((texts >= LEAST_TEXTS) & (np.abs(bad - share * texts) > CLEAR_DIFFERENCE * np.sqrt(share * (1 - share) * texts)))
+    machine = _fitted(terms, toxic, alone, alone)
+    known = np.union1d(alone, _paired(terms, toxic, machine))
+    return _fitted(terms, toxic, known, alone) if len(known) > len(alone) else machine
+
+
+def _fitted(terms: list[np.ndarray], toxic: np.ndarray, known: np.ndarray, weighted: np.ndarray, epochs: int = 12, rate: float = 0.1, decay: float = 1e-4) -> Machine:
+    """Fit factors of the ``known`` terms and weights of the ``weighted`` ones by mini-batches with adaptive steps."""
+    rng = np.random.default_rng(0)
+    share = np.clip(toxic.mean(), 0.001, 0.999)
+    rows, has_weight = _places(terms, known), np.isin(known, weighted)
     machine = Machine(float(np.log(share / (1 - share))), known, np.zeros(len(known)), rng.normal(0, 0.01, (len(known), FACTORS)))
     parameters = np.column_stack([machine.weights, machine.factors])
     squares, square = np.full_like(parameters, 1e-6), 1e-6
@@ -90,7 +142,7 @@ def fit(terms: list[np.ndarray], toxic: np.ndarray, epochs: int = 12, rate: floa
             machine.weights, machine.factors = parameters[:, 0], parameters[:, 1:]
             error = machine.score(text, term, len(chosen)) - toxic[chosen]
             sums = np.column_stack([np.bincount(text, f[term], len(chosen)) for f in machine.factors.T])
-            each = np.column_stack([error[text], error[text, None] * (sums[text] - machine.factors[term])])
+            each = np.column_stack([error[text] * has_weight[term], error[text, None] * (sums[text] - machine.factors[term])])
             touched, inverse = np.unique(term, return_inverse=True)
             slope = np.column_stack([np.bincount(inverse, e, len(touched)) for e in each.T]) / len(chosen) + decay * parameters[touched]
             squares[touched] += slope ** 2

@@ -167,6 +167,16 @@ def test_toxic_texts_score_higher(spark):
     assert {r.score for r in toxicity.score_texts(docs, toxicity.train(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_words_that_are_toxic_only_together(spark):
+    """Either word alone is as often in toxic texts as any other. Texts and labels are made up."""
+    added = [" go home", *[" go"] * 7, *[" home"] * 7, " you awful fool", *[""] * 4]
+    texts = [prose(30, k) + added[k % len(added)] for k in range(840)]
+    docs = documents(spark, texts)
+    toxic = {i: int("go home" in t or "fool" in t) for i, t in enumerate(texts)}
+    machine = toxicity.train(docs, spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int"))
+    assert {r.doc_id: int(r.score > 0.3) for r in toxicity.score_texts(docs, machine).collect()} == toxic
+
+
 def test_stages_keep_columns_and_clean_documents(spark):
     texts = [*ODD, *[prose(50, k, [f"word{j}" for j in range(300)]) for k in range(30)]]
     docs = documents(spark, texts, {i: "en" for i in range(9, len(texts))})
