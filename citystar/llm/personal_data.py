@@ -161,8 +161,8 @@ class Chain:
         return labels
 
 
-def fit(shapes: np.ndarray, labels: np.ndarray, rounds: int = 300, rate: float = 0.1) -> Chain:
-    """Fit by gradient ascent of the likelihood. Rows are runs of words of equal length; label -1 is padding."""
+def fit(shapes: np.ndarray, labels: np.ndarray, times: np.ndarray, rounds: int = 300, rate: float = 0.1) -> Chain:
+    """Fit by gradient ascent of the likelihood. Rows are runs of words of equal length that occur ``times`` times; label -1 is padding."""
     n = len(KINDS) + 1
     weights, steps, attributes = np.zeros((sum(_FEATURES), n)), np.zeros((n, n)), _attributes()
     if not len(shapes):
@@ -170,7 +170,7 @@ def fit(shapes: np.ndarray, labels: np.ndarray, rounds: int = 300, rate: float =
     real, truth = labels >= 0, np.eye(n)[np.maximum(labels, 0)]
     features = attributes[shapes] * real[..., None]
     pairs = real[:, 1:] & real[:, :-1]
-    length = shapes.shape[1]
+    length, parts = shapes.shape[1], times / times.sum()
     squares = [np.full_like(weights, 1e-8), np.full_like(steps, 1e-8)]
     for _ in range(rounds):
         local = np.exp(np.clip(features @ weights, -30, 30))
@@ -187,8 +187,8 @@ def fit(shapes: np.ndarray, labels: np.ndarray, rounds: int = 300, rate: float =
         marginal /= marginal.sum(2, keepdims=True)
         joint = alpha[:, :-1, :, None] * move * (local * beta)[:, 1:, None, :]
         joint /= joint.sum((2, 3), keepdims=True)
-        slopes = (np.einsum("rtf,rtl->fl", features, truth - marginal) / len(shapes) - 1e-4 * weights,
-                  ((np.einsum("rtk,rtl->rtkl", truth[:, :-1], truth[:, 1:]) - joint) * pairs[..., None, None]).sum((0, 1)) / len(shapes))
+        slopes = (np.einsum("rtf,rtl->fl", features, (truth - marginal) * parts[:, None, None]) - 1e-4 * weights,
+                  ((np.einsum("rtk,rtl->rtkl", truth[:, :-1], truth[:, 1:]) - joint) * (pairs * parts[:, None])[..., None, None]).sum((0, 1)))
         for value, slope, square in zip((weights, steps), slopes, squares, strict=True):
             square *= 0.95
             square += 0.05 * slope ** 2
@@ -232,9 +232,9 @@ def labelled_words(docs: DataFrame, most: int = MOST_LABELLED_DOCUMENTS) -> Data
 
 
 def train(labelled: DataFrame, most: int = 5_000) -> Chain:
-    """Fit the chain to at most ``most`` rows of a table like that of ``labelled_words``."""
-    rows = labelled.orderBy(F.xxhash64("shapes", "labels")).limit(most).toPandas()
-    return fit(*[np.array(rows[c].tolist(), np.int64).reshape(len(rows), -1) for c in ("shapes", "labels")])
+    """Fit the chain to at most ``most`` distinct rows of a table like that of ``labelled_words``, weighted by how often they occur."""
+    rows = labelled.groupBy("shapes", "labels").agg(F.count("*").alias("times")).orderBy(F.xxhash64("shapes", "labels")).limit(most).toPandas()
+    return fit(*[np.array(rows[c].tolist(), np.int64).reshape(len(rows), -1) for c in ("shapes", "labels")], rows["times"].to_numpy(float))
 
 
 def _added(value: str, found: list[tuple[int, int, int]], base: list[Span]) -> list[Span]:

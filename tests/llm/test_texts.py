@@ -94,10 +94,18 @@ def test_personal_data_patterns_and_added_spans(spark):
     assert personal_data.find(docs.limit(0), chain).isEmpty()
 
 
+def test_repeated_words_leave_room_for_rare_ones(spark):
+    """Addresses and numbers are made up."""
+    labelled = personal_data.labelled_words(documents(spark, ["to jo.doe@mail.example.com", "host 10.0.0.7 up", "card 4111111111111111", "in 2016", "call +1 (017) 555-7713 now"]))
+    repeated = labelled.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("k")
+    once, often = (personal_data.train(rows, most=labelled.count()) for rows in (labelled, repeated))
+    assert np.allclose(once.emissions, often.emissions, atol=0.01) and np.allclose(once.steps, often.steps, atol=0.01)
+
+
 def test_overlapping_personal_data_is_masked_whole(spark):
     """Addresses and numbers are made up."""
     texts = ["to a.4111111111111111.doe@x.example now", "a.10.0.0.7.b@x.example", "call +4111 1111 1111 111 ok", "10.0.0.7 b@x.example"]
-    nothing_added = personal_data.fit(np.zeros((0, 1), int), np.zeros((0, 1), int))
+    nothing_added = personal_data.fit(np.zeros((0, 1), int), np.zeros((0, 1), int), np.zeros(0))
     masked = personal_data.find(documents(spark, texts), nothing_added, replace=True)
     assert [r.text for r in masked.orderBy("doc_id").collect()] == ["to <email> now", "<email>", "call <phone> ok", "<ip> <email>"]
 
