@@ -184,12 +184,15 @@ def train(docs: DataFrame, tokenizer: str, most_documents: int = MOST_DOCUMENTS,
     shares = known.groupBy("lang").agg((most_documents / F.count("*")).alias("share"))
     texts = known.join(F.broadcast(shares), "lang").where(_chance("doc_id", "text") < F.col("share"))
     counted = texts.select("lang", "text").mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).persist()
-    rows = _commonest(counted, most_words).toPandas().sort_values(["lang", "word"])
+    rows = _commonest(counted, most_words).toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])
     counted.unpersist()
-    if rows.empty:
+    if not rows.num_rows:
         return Model([], np.zeros(0, np.uint64), np.zeros((1, 0)))
     pieces = vocabulary(tokenizer)
-    models = [fit(own["word"].tolist(), own[["n"]].to_numpy(float), [lang], pieces) for lang, own in rows.groupby("lang")]
+    models = []
+    for lang in rows.column("lang").unique().to_pylist():
+        own = rows.filter(pc.equal(rows.column("lang"), lang))
+        models.append(fit(own.column("word").to_pylist(), own.column("n").to_numpy().astype(float)[:, None], [lang], pieces))
     return Model([m.languages[0] for m in models], pieces, np.column_stack([m.chances for m in models]))
 
 
