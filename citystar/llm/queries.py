@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystar.llm import language, personal_data, toxicity
+from citystar.llm import language, personal_data, secrets, toxicity
 from citystar.llm.digest_cache import count_tokens
 from citystar.llm.folds import held_out
 from citystar.llm.mixing import mix, write_sizes
@@ -86,3 +86,12 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest inner products with other vectors, for every hundredth vector."""
     return top_inner_products(_table(spark, root, "embeddings"), new_work_dir(spark, "vector-search"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Find secrets in every document; ``base_sha256`` digests the spans that the patterns alone give."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long")
+    known = F.filter("spans", lambda s: s["kind"] < len(secrets.PATTERNS))
+    return found.select("doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+                        F.sha2(secrets.span_list(known), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
