@@ -13,6 +13,7 @@ from citystar.llm.digest_cache import count_tokens
 from citystar.llm.folds import held_out
 from citystar.llm.mixing import mix, write_sizes
 from citystar.llm.packing import pack_documents
+from citystar.llm.periodic_runs import repeated_stretches
 from citystar.llm.quality import judge
 from citystar.llm.shingle_join import similar_documents
 from citystar.llm.token_files import read_token_files, write_token_files
@@ -95,3 +96,16 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     known = F.filter("spans", lambda s: s["kind"] < len(secrets.PATTERNS))
     return found.select("doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in secrets.KINDS],
                         F.sha2(secrets.span_list(known), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For each of ``docs``, its periodic runs: their number, the longest one, and digests of all runs and of the collapsed text."""
+    runs = repeated_stretches(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", *[r[k].cast("string") for k in ("start", "length", "period")])), "\n")
+    listed = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(F.lit(""))
+    found = runs.withColumn("longest", longest)
+    length = -F.col("longest.shorter")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"), length.alias("length"), F.col("longest.period").alias("period"),
+                        F.expr("1000 * -longest.shorter div longest.period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
