@@ -14,6 +14,7 @@ from citystar.llm.folds import held_out
 from citystar.llm.mixing import mix, write_sizes
 from citystar.llm.packing import pack_documents
 from citystar.llm.periodic_runs import repeated_stretches
+from citystar.llm.phrases import mine_phrases
 from citystar.llm.quality import judge
 from citystar.llm.shingle_join import similar_documents
 from citystar.llm.token_files import read_token_files, write_token_files
@@ -109,3 +110,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"), length.alias("length"), F.col("longest.period").alias("period"),
                         F.expr("1000 * -longest.shorter div longest.period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"),
                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of two or three words in each language of the documents."""
+    return mine_phrases(_table(spark, root, "documents"), new_work_dir(spark, "phrases"))

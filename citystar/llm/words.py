@@ -7,6 +7,7 @@ for each word; texts are processed in pieces of bounded size, cut between words.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +19,18 @@ WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: All of ASCII but its letters.
 NO_LETTERS = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 _BASE = 0x9E3779B97F4A7C15
-_values = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_FOLDED = _values.copy()
-_FOLDED[65:91] = _FOLDED[97:123]
 _powers: dict[str, np.ndarray] = {}
 
 
+@functools.cache
+def _letter_values(fold_case: bool, seed: int) -> np.ndarray:
+    """A random odd number for each byte."""
+    values = np.random.default_rng(seed).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+    if fold_case:
+        values[65:91] = values[97:123]
+    return values
+
+
 def _powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
     """``base**i`` and ``base**-i`` modulo 2**64 for i below ``n``."""
     if len(_powers.get("up", ())) < n:
@@ -65,9 +72,9 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WH
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True, seed: int = 7) -> np.ndarray:
     """Hash each word from running sums, in pieces that hold whole words. ``fold_case`` treats A-Z as a-z."""
-    values = _FOLDED if fold_case else _values
+    values = _letter_values(fold_case, seed)
     out = np.empty(len(starts), np.uint64)
     k = 0
     while k < len(starts):
