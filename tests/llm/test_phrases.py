@@ -44,7 +44,7 @@ def made_up_texts():
 def test_phrases_equal_plain_counts(spark, scratch, monkeypatch, hot):
     """With a low limit for common words, pairs of them are counted in several tasks."""
     if hot:
-        monkeypatch.setattr(phrases, "TASK_SUFFIXES", hot)
+        monkeypatch.setattr(phrases, "BUCKET_SUFFIXES", hot)
         monkeypatch.setattr(phrases, "SLICE_BYTES", 500)
     texts = made_up_texts()
     langs = {i: [None, "en", "de", "und"][i % 4] for i in range(len(texts))}
