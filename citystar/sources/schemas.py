@@ -103,6 +103,12 @@ FACT_IMMIGRATION = _schema(
 )
 PORT_DIMENSION = _schema("port_id string, port_name string, region_code string")
 
+CITY_HISTORY = _schema(
+    "city_id bigint, city string, state_code string, state string, median_age double, male_population int, "
+    "female_population int, total_population int, veteran_number int, foreign_born int, household_size double, "
+    "valid_from date, valid_to date"
+)
+
 # City rows: one per distinct set of city-level measures.
 CITY_COLUMNS = [
     "city", "state_code", "state", "median_age", "male_population", "female_population",

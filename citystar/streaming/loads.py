@@ -4,14 +4,15 @@ A fact is stored unless its record id was already stored from another landing fo
 file; facts sharing a record id inside one folder are all stored. Each load step ("batch") goes
 through four finished writes under the load's progress folder:
 
-1. the batch's facts, looked up once;
-2. the decision: the facts to store, with their folder date and file. All decisions together are the
+1. the batch's facts, looked up once, and the landed records that give none;
+2. the decision: the facts to store, with their folder date and file. All marked decisions together are the
    history of stored record ids;
 3. a mark that the decision is complete, then the append to the fact table;
 4. a mark that the append is complete.
 
-A commit over many partition folders can stop half-way. So a decision without its mark is made again,
-and an append without its mark is finished by adding exactly the rows that are missing, by whichever load runs next.
+A commit over many partition folders can stop half-way. So a decision without its mark counts for nothing and is made
+again, and an append without its mark is finished by adding exactly the rows that are missing, by whichever load runs next.
+Decisions can also take stored facts back (``citystar.streaming.upkeep``); those change whole partitions.
 
 The catch-up load runs this step inside Structured Streaming: a file stream over the landing root with
 ``availableNow`` takes all files not seen before as one batch, and its checkpoint keeps the progress. This
@@ -27,14 +28,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from citystar.functions import folder_date
 from citystar.operators import check_overlap, first_landing, gate
 from citystar.plans import immigration, temperature
 from citystar.sources import TABLES, Warehouse, schemas
-from citystar.streaming.landing import read_landed, readable, stream_landed
+from citystar.sources.journal import Journal
+from citystar.streaming.landing import read_landed, stream_landed
 
 
 @dataclass
@@ -45,6 +47,8 @@ class FactLoad:
     source_schema: object
     facts: Callable[[DataFrame, Warehouse], DataFrame]
     rejects_no_key: bool
+    #: Landed records that give no fact, with a reason; None if the source doesn't keep them.
+    unresolved: Callable[[DataFrame, Warehouse], DataFrame] | None = None
 
 
 def _temperature_facts(batch: DataFrame, wh: Warehouse) -> DataFrame:
@@ -57,106 +61,153 @@ def _immigration_facts(batch: DataFrame, wh: Warehouse) -> DataFrame:
                                      wh.read("port_code"), wh.read("dimension_cities"), keep=["batch_path", "source_file"])
 
 
+def _unresolved_arrivals(batch: DataFrame, wh: Warehouse) -> DataFrame:
+    """The raw records of a batch that give no fact, as landed, with the first reason."""
+    whole = batch.withColumn("landed", F.struct(*batch.columns))
+    resolved = immigration.resolve_arrivals(immigration.decode_arrivals(whole, keep=("landed",)), wh.read("transportation_mode"), wh.read("visa_type"),
+                                            wh.read("port_code"), wh.read("dimension_cities"))
+    return resolved.where(F.col("reason").isNotNull()).select("landed.*", "reason")
+
+
 TEMPERATURE = FactLoad("fact_temperature", schemas.TEMPERATURE_READINGS, _temperature_facts, False)
-IMMIGRATION = FactLoad("fact_immigration", schemas.IMMIGRATION_RECORDS, _immigration_facts, True)
+IMMIGRATION = FactLoad("fact_immigration", schemas.IMMIGRATION_RECORDS, _immigration_facts, True, _unresolved_arrivals)
 
 
-class LoadState:
+class LoadState(Journal):
     """Decisions, rejects and marks of one fact table, kept under ``progress_root``."""
 
     def __init__(self, spark: SparkSession, progress_root: str, load: FactLoad):
-        self.spark = spark
         self.root = f"{progress_root.rstrip('/')}/{load.table}"
+        super().__init__(spark, self.root)
         self.load = load
         self.fact_schema = TABLES[load.table].schema
-        self.staged_schema = (StructType(list(self.fact_schema.fields)).add("folder_date", "date").add("source_file", "string")
-                              .add("batch", "string").add("key_month", "date"))
+        landed = [StructField("folder_date", DateType()), StructField("source_file", StringType())]
+        self.looked_up_schema = StructType([*self.fact_schema.fields, *landed])
+        self.staged_schema = StructType([*self.looked_up_schema.fields]).add("batch", "string").add("key_month", "date")
+        self.removed_schema = StructType([*self.looked_up_schema.fields]).add("from_batch", "string").add("batch", "string").add("key_month", "date")
+        self.unresolved_schema = StructType([*load.source_schema.fields, *landed[::-1]]).add("reason", "string").add("batch", "string")
+
+    def _decided(self, part: str, schema: StructType | str, labels: list[str] | None = None) -> DataFrame:
+        """What decisions wrote under ``part``; those without their mark are left out."""
+        labels = self.labels("decided") if labels is None else labels
+        try:
+            rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{part}").parquet(f"{self.root}/{part}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return rows.where(F.col("batch").isin(labels))
 
-    @property
-    def staged_root(self) -> str:
-        return f"{self.root}/staged"
+    def path(self, part: str, label: str) -> str:
+        return f"{self.root}/{part}/batch={label}"
 
-    def staged_path(self, label: str) -> str:
-        return f"{self.staged_root}/batch={label}"
+    def staged(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """Every fact that is decided to be stored, with its folder date, file and batch label, optionally for some record months."""
+        staged, removed = self._decided("staged", self.staged_schema), self.removed()
+        if first is not None:
+            staged, removed = [df.where(F.col("key_month").between(F.lit(first), F.lit(last))) for df in (staged, removed)]
+        if not self.labels("removed"):
+            return staged
+        taken = removed.select(F.col("record_id").alias("_rid"), F.col("from_batch").alias("_from")).distinct()
+        return staged.join(taken, (F.col("record_id") == F.col("_rid")) & (F.col("batch") == F.col("_from")), "left_anti")
 
-    def staged(self) -> DataFrame:
-        """Every decided fact with its folder date, file and batch label."""
-        try:
-            return self.spark.read.schema(self.staged_schema).parquet(self.staged_root)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.staged_schema)
+    def removed(self) -> DataFrame:
+        """Facts that were stored by ``from_batch`` and taken back by ``batch``."""
+        return self._decided("removed", self.removed_schema)
+
+    def changes(self, labels: list[str]) -> DataFrame:
+        """The facts that some decisions store (``change`` 1) and take back (``change`` -1)."""
+        stored = self._decided("staged", self.staged_schema, labels).withColumn("change", F.lit(1))
+        return stored.unionByName(self._decided("removed", self.removed_schema, labels).drop("from_batch").withColumn("change", F.lit(-1)))
 
     def history(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-        """``(record_id, folder_date, source_file)`` of all decisions, optionally for a range of record months.
+        """``(record_id, folder_date, source_file)`` of all stored facts, optionally for a range of record months.
 
         A record id is a hash of a fixed-width record date followed by an id, so equal ids imply equal
         record dates: a batch only needs the months it spans, and the others' folders aren't read.
         """
-        staged = self.staged()
-        if first is not None:
-            staged = staged.where(F.col("key_month").between(F.lit(first), F.lit(last)))
-        return staged.select("record_id", "folder_date", "source_file")
+        return self.staged(first, last).select("record_id", "folder_date", "source_file")
+
+    def _not_withdrawn(self, rows: DataFrame) -> DataFrame:
+        withdrawn = self._decided("withdrawn", "from_batch string, withdrawn_date date, batch string").select("from_batch", "withdrawn_date")
+        return rows.join(withdrawn, (F.col("batch") == F.col("from_batch")) & (F.col("folder_date") == F.col("withdrawn_date")), "left_anti")
+
+    def looked_up(self) -> DataFrame:
+        """All facts of the loaded folders, those that weren't stored because an earlier folder had them included."""
+        return self._not_withdrawn(self._decided("facts", StructType([*self.looked_up_schema.fields]).add("batch", "string")))
 
     def rejected(self) -> DataFrame:
         """Facts that aren't stored for want of a record id or a folder date, with the reason."""
-        return self.spark.read.parquet(f"{self.root}/rejected")
-
-    def mark(self, label: str, step: str) -> None:
-        """Note a finished step; the note is a single file, so it is there whole or not at all."""
-        row = self.spark.createDataFrame([(label, step)], "label string, step string").coalesce(1)
-        row.write.mode("overwrite").parquet(f"{self.root}/marks/{step}/{label}")
+        return self._not_withdrawn(self._decided("rejected", StructType([*self.looked_up_schema.fields]).add("reason", "string").add("batch", "string")))
 
-    def marked(self, label: str, step: str) -> bool:
-        return readable(self.spark, f"{self.root}/marks/{step}/{label}")
+    def files(self) -> DataFrame:
+        """``(source_file, folder_date, batch)`` of all loaded rows."""
+        return self._not_withdrawn(self._decided("files", "source_file string, folder_date date, batch string"))
 
-    def unfinished(self) -> list[str]:
-        """Labels of complete decisions whose append isn't marked complete: none, or the one that a stop left."""
-        def labels(step: str) -> DataFrame:
-            try:
-                return self.spark.read.schema("label string, step string").parquet(f"{self.root}/marks/{step}/*").select("label")
-            except AnalysisException:
-                return self.spark.createDataFrame([], "label string")
+    def unresolved(self) -> DataFrame:
+        """The landed records that give no fact, with the first reason, as the latest try left them."""
+        tried = self._decided("tried", "from_batch string, batch string").select("from_batch")
+        return self._not_withdrawn(self._decided("unresolved", self.unresolved_schema)).join(tried, F.col("batch") == F.col("from_batch"), "left_anti")
 
-        return [r["label"] for r in labels("decided").join(labels("stored"), "label", "left_anti").collect()]
+    def write_staged(self, label: str, facts: DataFrame, part: str = "staged") -> None:
+        """Write what a decision stores, or takes back, by record month."""
+        (facts.withColumn("key_month", F.trunc("record_date", "month")).hint("rebalance", "key_month")
+         .write.mode("overwrite").partitionBy("key_month").parquet(self.path(part, label)))
 
 
 def _finish(wh: Warehouse, state: LoadState, label: str) -> None:
-    """Add the rows of a decided batch that its stopped append didn't bring into the fact table."""
-    staged, names = state.staged(), state.fact_schema.names
-    ids = staged.where(F.col("batch") == label).select(F.col("record_id").alias("_id")).distinct()
-    same = F.col("record_id").eqNullSafe(F.col("_id"))
-    due = staged.join(ids, same, "left_semi").select(*names)
-    there = wh.read_or_empty(state.load.table).join(ids, same, "left_semi").select(*names)
-    missing = f"{state.root}/missing/batch={label}"
-    due.exceptAll(there).write.mode("overwrite").parquet(missing)
-    wh.append(state.load.table, wh.spark.read.schema(state.fact_schema).parquet(missing))
+    """Bring a decided batch into the fact table that was stopped before its mark."""
+    table = state.load.table
+    if wh.was_prepared(table, label):
+        wh.put(table, label)
+    else:  # an append: add the rows that didn't get there
+        staged, names = state.staged(), state.fact_schema.names
+        ids = staged.where(F.col("batch") == label).select(F.col("record_id").alias("_id")).distinct()
+        same = F.col("record_id").eqNullSafe(F.col("_id"))
+        due = staged.join(ids, same, "left_semi").select(*names)
+        there = wh.read_or_empty(table).join(ids, same, "left_semi").select(*names)
+        missing = f"{state.root}/missing/batch={label}"
+        due.exceptAll(there).write.mode("overwrite").parquet(missing)
+        wh.append(table, wh.spark.read.schema(state.fact_schema).parquet(missing))
     state.mark(label, "stored")
 
 
-def store_batch(wh: Warehouse, state: LoadState, batch: DataFrame, label: str, once: bool = False) -> DataFrame:
+def settle(wh: Warehouse, state: LoadState) -> None:
+    """Finish whatever a stop left half-done in the fact table."""
+    wh.settle(state.load.table)
+    for label in state.between("decided", "stored"):
+        _finish(wh, state, label)
+
+
+def _look_up(wh: Warehouse, state: LoadState, batch: DataFrame, label: str) -> DataFrame:
+    """Write a batch's facts, its facts without a key and its records without a fact; return the facts with a key."""
+    spark, load = wh.spark, state.load
+    if "source_file" not in batch.columns:
+        batch = batch.withColumn("source_file", F.lit(None).cast("string"))
+    folder = folder_date(F.col("batch_path"))
+    facts = load.facts(batch, wh).withColumn("folder_date", folder).select(*state.looked_up_schema.names)
+    facts.write.mode("overwrite").parquet(state.path("facts", label))
+    if load.unresolved:
+        load.unresolved(batch, wh).withColumn("folder_date", folder).write.mode("overwrite").parquet(state.path("unresolved", label))
+    batch.select("source_file", folder.alias("folder_date")).distinct().write.mode("overwrite").parquet(state.path("files", label))
+    reason = F.when(F.col("folder_date").isNull(), "no_folder_date")
+    if load.rejects_no_key:
+        reason = F.when(F.col("record_id").isNull(), "no_record_id").otherwise(reason)
+    judged = spark.read.schema(state.looked_up_schema).parquet(state.path("facts", label)).withColumn("reason", reason)
+    judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(state.path("rejected", label))
+    return judged.where(F.col("reason").isNull()).drop("reason")
+
+
+def store_batch(wh: Warehouse, state: LoadState, batch: DataFrame, label: str, once: bool = False,
+                again: list[str] | None = None) -> DataFrame:
     """Store the facts of one batch of landed rows; return what this batch stored (with folder dates).
 
     ``label`` names the batch; the same label again stores nothing more. ``once`` leaves out every
-    fact whose record id is stored already, from whichever folder.
+    fact whose record id is stored already, from whichever folder. ``again`` names earlier batches whose
+    unresolved records this batch tries again.
     """
-    spark, load, names = wh.spark, state.load, state.fact_schema.names
-    for stopped in state.unfinished():
-        _finish(wh, state, stopped)
-    path = state.staged_path(label)
+    settle(wh, state)
     if not state.marked(label, "stored"):
-        if "source_file" not in batch.columns:
-            batch = batch.withColumn("source_file", F.lit(None).cast("string"))
-        looked_up = f"{state.root}/facts/batch={label}"
-        facts = load.facts(batch, wh).withColumn("folder_date", folder_date(F.col("batch_path"))).select(*names, "folder_date", "source_file")
-        facts.write.mode("overwrite").parquet(looked_up)
-        facts = spark.read.schema(facts.schema).parquet(looked_up)
-        reason = F.when(F.col("folder_date").isNull(), "no_folder_date")
-        if load.rejects_no_key:
-            reason = F.when(F.col("record_id").isNull(), "no_record_id").otherwise(reason)
-        judged = facts.withColumn("reason", reason)
-        judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{state.root}/rejected/batch={label}")
-        decided = (first_landing(judged.where(F.col("reason").isNull()).drop("reason"))
-                   .withColumn("key_month", F.trunc("record_date", "month")))
+        facts = _look_up(wh, state, batch, label)
+        decided = first_landing(facts)
         first, last = facts.agg(F.trunc(F.min("record_date"), "month"), F.trunc(F.max("record_date"), "month")).first()
         if first is not None:
             earlier = state.history(first, last).withColumnsRenamed({"record_id": "_rid", "folder_date": "_fd", "source_file": "_file"})
@@ -164,10 +215,12 @@ def store_batch(wh: Warehouse, state: LoadState, batch: DataFrame, label: str, o
             if not once:
                 known &= (F.col("_fd") != F.col("folder_date")) | (F.col("_file") == F.col("source_file"))
             decided = decided.join(earlier, known, "left_anti")
-        (decided.select(*names, "folder_date", "source_file", "key_month").hint("rebalance", "key_month")
-         .write.mode("overwrite").partitionBy("key_month").parquet(path))
+        state.write_staged(label, decided)
+        if again:
+            wh.spark.createDataFrame([(b,) for b in again], "from_batch string").write.mode("overwrite").parquet(state.path("tried", label))
         state.mark(label, "decided")
-        wh.append(load.table, spark.read.schema(state.staged_schema).parquet(path).select(*names))
+        stored = wh.spark.read.schema(state.staged_schema).parquet(state.path("staged", label))
+        wh.append(state.load.table, stored.select(*state.fact_schema.names))
         state.mark(label, "stored")
     return state.staged().where(F.col("batch") == label)
 
