@@ -1,6 +1,7 @@
 """Derived inputs of one raw landing root, each defined once per query run.
 
-Every property is a lazy DataFrame; nothing runs until a query's result is used. Queries over
+Properties are DataFrames. Most run when a query's result is used; the city dimension and the keys of re-delivered facts
+are stored first, so that joins know their size. Queries over
 stored facts use ``stored_arrivals`` and ``stored_temperature``: exactly the rows a complete
 catch-up load over all landed folders stores.
 """
@@ -18,9 +19,9 @@ from citystar.sources import RawInputs, schemas
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, raw: RawInputs | None = None):
         self.spark = spark
-        self.raw = RawInputs(spark, root)
+        self.raw = raw or RawInputs(spark, root)
 
     @cached_property
     def numbered_cities(self) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citystar.functions import folder_date
+from citystar.functions import folder_date, state_from_region
 from citystar.operators import check_not_empty, check_overlap, first_landing, gate
-from citystar.plans import airports, arrivals, audits, build, cities, codes, immigration, temperature
+from citystar.plans import airports, arrivals, audits, build, cities, codes, dependencies, immigration, matching, temperature
 from citystar.plans.context import Inputs
 from citystar.session import new_work_dir
 from citystar.sources import Warehouse, schemas
@@ -413,6 +413,21 @@ def correction_candidates(spark: SparkSession, root: str) -> DataFrame:
     return cities.correction_candidates(inputs.enriched_cities, inputs.airport_facts)
 
 
+def suggest_cities_for_unmatched_names(spark: SparkSession, root: str) -> DataFrame:
+    """The likely city of each airport municipality and port name that matched none."""
+    inputs = Inputs(spark, root)
+    municipalities = (airports.airport_rejects(inputs.raw.airport_codes(), inputs.city_dimension).where("reason = 'no_city' AND city IS NOT NULL")
+                      .select(F.lit("airport_codes").alias("source"), F.col("city").alias("name"), state_from_region(F.col("region")).alias("state_code")))
+    ports = (immigration.unmatched_ports(inputs.ports, inputs.city_dimension, inputs.raw.immigration_records()).where("region_code IS NOT NULL")
+             .select(F.lit("port_codes").alias("source"), F.col("port_name").alias("name"), F.col("region_code").alias("state_code")))
+    return matching.nearest_cities(municipalities.unionByName(ports), inputs.city_dimension)
+
+
+def demographic_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which demographic columns belong to the city, to the state and to the race row."""
+    return dependencies.minimal_dependencies(Inputs(spark, root).raw.demographics())
+
+
 def race_share_by_city(spark: SparkSession, root: str) -> DataFrame:
     return audits.race_shares(Inputs(spark, root).race_facts)
 

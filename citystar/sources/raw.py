@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 from citystar.sources import schemas
 
 
+#: How the source writes CSV: a header, doubled quotes, line breaks within quotes. The value for NULL can't occur in a file, so that
+#: an empty field is NULL while a quoted empty one is empty text.
+CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "multiLine": "true", "escape": '"', "nullValue": "\0"}
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read a headed CSV file, binding the declared columns by position; bad cells become NULL."""
     return spark.read.csv(path, schema=schema, sep=sep, header=True, mode="PERMISSIVE")

@@ -39,7 +39,7 @@ from citystar.sources.journal import Journal
 from citystar.streaming.landing import read_landed, stream_landed
 
 
-@dataclass
+@dataclass(frozen=True)
 class FactLoad:
     """How one fact table is loaded from its landed source."""
 
@@ -87,7 +87,7 @@ class LoadState(Journal):
         self.removed_schema = StructType([*self.looked_up_schema.fields]).add("from_batch", "string").add("batch", "string").add("key_month", "date")
         self.unresolved_schema = StructType([*load.source_schema.fields, *landed[::-1]]).add("reason", "string").add("batch", "string")
 
-    def _decided(self, part: str, schema: StructType | str, labels: list[str] | None = None) -> DataFrame:
+    def read_decided(self, part: str, schema: StructType | str, labels: list[str] | None = None) -> DataFrame:
         """What decisions wrote under ``part``; those without their mark are left out."""
         labels = self.labels("decided") if labels is None else labels
         try:
@@ -101,7 +101,7 @@ class LoadState(Journal):
 
     def staged(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
         """Every fact that is decided to be stored, with its folder date, file and batch label, optionally for some record months."""
-        staged, removed = self._decided("staged", self.staged_schema), self.removed()
+        staged, removed = self.read_decided("staged", self.staged_schema), self.removed()
         if first is not None:
             staged, removed = [df.where(F.col("key_month").between(F.lit(first), F.lit(last))) for df in (staged, removed)]
         if not self.labels("removed"):
@@ -111,12 +111,12 @@ class LoadState(Journal):
 
     def removed(self) -> DataFrame:
         """Facts that were stored by ``from_batch`` and taken back by ``batch``."""
-        return self._decided("removed", self.removed_schema)
+        return self.read_decided("removed", self.removed_schema)
 
     def changes(self, labels: list[str]) -> DataFrame:
         """The facts that some decisions store (``change`` 1) and take back (``change`` -1)."""
-        stored = self._decided("staged", self.staged_schema, labels).withColumn("change", F.lit(1))
-        return stored.unionByName(self._decided("removed", self.removed_schema, labels).drop("from_batch").withColumn("change", F.lit(-1)))
+        stored = self.read_decided("staged", self.staged_schema, labels).withColumn("change", F.lit(1))
+        return stored.unionByName(self.read_decided("removed", self.removed_schema, labels).drop("from_batch").withColumn("change", F.lit(-1)))
 
     def history(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
         """``(record_id, folder_date, source_file)`` of all stored facts, optionally for a range of record months.
@@ -127,25 +127,25 @@ class LoadState(Journal):
         return self.staged(first, last).select("record_id", "folder_date", "source_file")
 
     def _not_withdrawn(self, rows: DataFrame) -> DataFrame:
-        withdrawn = self._decided("withdrawn", "from_batch string, withdrawn_date date, batch string").select("from_batch", "withdrawn_date")
+        withdrawn = self.read_decided("withdrawn", "from_batch string, withdrawn_date date, batch string").select("from_batch", "withdrawn_date")
         return rows.join(withdrawn, (F.col("batch") == F.col("from_batch")) & (F.col("folder_date") == F.col("withdrawn_date")), "left_anti")
 
     def looked_up(self) -> DataFrame:
         """All facts of the loaded folders, those that weren't stored because an earlier folder had them included."""
-        return self._not_withdrawn(self._decided("facts", StructType([*self.looked_up_schema.fields]).add("batch", "string")))
+        return self._not_withdrawn(self.read_decided("facts", StructType([*self.looked_up_schema.fields]).add("batch", "string")))
 
     def rejected(self) -> DataFrame:
         """Facts that aren't stored for want of a record id or a folder date, with the reason."""
-        return self._not_withdrawn(self._decided("rejected", StructType([*self.looked_up_schema.fields]).add("reason", "string").add("batch", "string")))
+        return self._not_withdrawn(self.read_decided("rejected", StructType([*self.looked_up_schema.fields]).add("reason", "string").add("batch", "string")))
 
     def files(self) -> DataFrame:
         """``(source_file, folder_date, batch)`` of all loaded rows."""
-        return self._not_withdrawn(self._decided("files", "source_file string, folder_date date, batch string"))
+        return self._not_withdrawn(self.read_decided("files", "source_file string, folder_date date, batch string"))
 
     def unresolved(self) -> DataFrame:
         """The landed records that give no fact, with the first reason, as the latest try left them."""
-        tried = self._decided("tried", "from_batch string, batch string").select("from_batch")
-        return self._not_withdrawn(self._decided("unresolved", self.unresolved_schema)).join(tried, F.col("batch") == F.col("from_batch"), "left_anti")
+        tried = self.read_decided("tried", "from_batch string, batch string").select("from_batch")
+        return self._not_withdrawn(self.read_decided("unresolved", self.unresolved_schema)).join(tried, F.col("batch") == F.col("from_batch"), "left_anti")
 
     def write_staged(self, label: str, facts: DataFrame, part: str = "staged") -> None:
         """Write what a decision stores, or takes back, by record month."""
