@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citystar.functions import compact_date, day_offset_date, folder_date, md5_key, truncated
-from citystar.operators import first_failing, first_landing, matched_flag
+from citystar.operators import delivered_again, first_failing, first_landing, matched_flag
 from citystar.sources import schemas
 
 DECODED_COLUMNS = [
@@ -127,11 +127,16 @@ def stored_arrivals(decoded: DataFrame, modes: DataFrame, visas: DataFrame, port
     """The facts a complete catch-up over every landed folder stores.
 
     Facts with a NULL record id are rejected; the rest are stored from their record id's earliest
-    folder only, so re-deliveries in later folders add nothing.
+    folder only, so re-deliveries in later folders add nothing. Records that landed in several folders are found by
+    their own columns first; only those are looked up twice.
     """
-    facts = (arrival_facts(decoded, modes, visas, ports, cities, keep=["batch_path"])
-             .withColumn("folder_date", folder_date(F.col("batch_path"))).drop("batch_path"))
-    stored = first_landing(facts.where(F.col("record_id").isNotNull()))
+    def facts(records: DataFrame) -> DataFrame:
+        found = arrival_facts(records, modes, visas, ports, cities, keep=["batch_path"]).where(F.col("record_id").isNotNull())
+        return found.withColumn("folder_date", folder_date(F.col("batch_path"))).drop("batch_path")
+
+    record = ["original_id", "record_date"]
+    again = delivered_again(decoded.select(*record, folder_date(F.col("batch_path")).alias("folder_date")), record)
+    stored = first_landing(facts(decoded), suspects=facts(decoded.join(again.select(*record), record, "left_semi")))
     return stored if with_folder else stored.drop("folder_date")
 
 

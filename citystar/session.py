@@ -9,6 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Temporary folders of local sessions that name none, by application.
+_private_dirs: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, also set as the checkpoint folder.
 
@@ -16,12 +20,12 @@ def shared_dir(spark: SparkSession) -> str:
     read from the session and never invented. Only a local-mode session without the setting
     gets a private temporary folder, since there the driver is the only machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _private_dirs.get(spark.sparkContext.applicationId)
     if not root:
         if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="citystar-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _private_dirs[spark.sparkContext.applicationId] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
