@@ -31,6 +31,9 @@ PATTERNS = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: Patterns that begin with a run of characters, and what such a run begins after: from within a run they match no better than from
+#: its start, and trying would take the square of its length.
+_RUN_STARTS = {"email": re.compile("(?<![A-Za-z0-9._%+-])" + PATTERNS["email"].pattern), "ip": re.compile("(?<![0-9])" + PATTERNS["ip"].pattern)}
 _DIGIT = re.compile("[0-9]")
 #: Digits that a span found by the model alone must have; a year looks like a part of a card number.
 LEAST_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 7}
@@ -52,20 +55,32 @@ def _valid(kind: str, found: str, checked: bool) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return not checked or all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return not checked or all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in found.split(".")))
     digits = "".join(_DIGIT.findall(found))
     if kind == "phone":
         return 9 <= len(digits) <= 15
     return 12 <= len(digits) <= 19 and (not checked or _luhn(digits))
 
 
+def _matches(kind: str, text: str) -> Iterator[re.Match]:
+    """The pattern's matches, leftmost first and without overlap, in time that grows with the text's length."""
+    if kind not in _RUN_STARTS:
+        yield from PATTERNS[kind].finditer(text)
+        return
+    at = 0
+    # The rest of a run that the last match ended in counts as a run.
+    while found := at and PATTERNS[kind].match(text, at) or _RUN_STARTS[kind].search(text, at):
+        yield found
+        at = found.end()
+
+
 def pattern_spans(text: str, checked: bool = True) -> list[Span]:
     """Matches of the patterns by start and kind; ``checked`` drops those that fail a checksum or range."""
     spans = []
-    for order, (kind, pattern) in enumerate(PATTERNS.items()):
+    for order, kind in enumerate(PATTERNS):
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
-        spans += [(m.start(), order, m.end(), kind) for m in pattern.finditer(text) if _valid(kind, m[0], checked)]
+        spans += [(m.start(), order, m.end(), kind) for m in _matches(kind, text) if _valid(kind, m[0], checked)]
     return [(start, end, kind) for start, _, end, kind in sorted(spans)]
 
 
