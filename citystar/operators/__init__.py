@@ -13,17 +13,17 @@ from citystar.operators.quality import (
     gate,
 )
 from citystar.operators.relational import (
-    delivered_again,
     first_failing,
     first_landing,
     groups_with_more_than,
     matched_flag,
     repeated_key_count,
+    stored_copy,
 )
 
 __all__ = [
     "apply_corrections", "attach_by_name", "shared_points", "connected_components",
     "assign_positions", "extend_positions", "key_positions", "QualityError", "check_not_empty",
     "check_not_null", "check_overlap", "check_unique", "combine", "gate",
-    "delivered_again", "first_failing", "first_landing", "groups_with_more_than", "matched_flag", "repeated_key_count",
+    "first_failing", "first_landing", "groups_with_more_than", "matched_flag", "repeated_key_count", "stored_copy",
 ]

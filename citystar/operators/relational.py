@@ -46,32 +46,26 @@ def first_failing(reasons: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that joins know its size."""
     path = f"{new_work_dir(df.sparkSession, label)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def delivered_again(landed: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys (no part NULL) that landed in several folders (``folder_date`` column), with the earliest as ``first_folder``.
-
-    They come from a partial aggregation, so a key repeated on a third of the rows is combined map-side.
-    """
-    whole = landed.where(F.col("folder_date").isNotNull()).dropna(subset=keys)
-    folders = whole.groupBy(*keys).agg(F.min("folder_date").alias("first_folder"), F.max("folder_date").alias("_last_folder"))
-    return _stored(folders.where(F.col("first_folder") < F.col("_last_folder")).drop("_last_folder"), "delivered-again")
-
-
 def first_landing(facts: DataFrame, key: str = "record_id", suspects: DataFrame | None = None) -> DataFrame:
     """Keep the facts landed in their key's earliest folder (``folder_date`` column).
 
     Facts without a folder date never landed and are left out; facts with a NULL key cannot match
-    an earlier one and stay. Only keys found in several folders need a comparison, and they are stored first: the join
-    broadcasts them when they are few and the facts need no shuffle; otherwise adaptive execution splits a skewed key.
+    an earlier one and stay. Only keys found in several folders need a comparison. They come from a
+    partial aggregation, so a key repeated on a third of the rows is combined map-side, and are
+    stored first: with their size known, the join broadcasts them when they are few and the facts
+    need no shuffle; otherwise adaptive execution splits a skewed key.
     ``suspects`` holds all facts whose key may be in several folders, where those are cheaper to come by than all facts.
     """
-    earliest = delivered_again(facts if suspects is None else suspects, [key]).select(F.col(key).alias("_first_key"), F.col("first_folder").alias("_first_folder"))
+    seen = (facts if suspects is None else suspects).where(F.col("folder_date").isNotNull() & F.col(key).isNotNull())
+    folders = seen.groupBy(F.col(key).alias("_first_key")).agg(F.min("folder_date").alias("_first_folder"), F.max("folder_date").alias("_last_folder"))
+    earliest = stored_copy(folders.where(F.col("_first_folder") < F.col("_last_folder")).drop("_last_folder"), "delivered-again")
     landed = facts.where(F.col("folder_date").isNotNull())
     joined = landed.join(earliest, landed[key] == earliest["_first_key"], "left")
     return (joined.where(F.col("_first_key").isNull() | (F.col("folder_date") == F.col("_first_folder")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citystar.functions import compact_date, day_offset_date, folder_date, md5_key, truncated
-from citystar.operators import delivered_again, first_failing, first_landing, matched_flag
+from citystar.operators import first_failing, first_landing, matched_flag, stored_copy
 from citystar.sources import schemas
 
 DECODED_COLUMNS = [
@@ -134,9 +134,11 @@ def stored_arrivals(decoded: DataFrame, modes: DataFrame, visas: DataFrame, port
         found = arrival_facts(records, modes, visas, ports, cities, keep=["batch_path"]).where(F.col("record_id").isNotNull())
         return found.withColumn("folder_date", folder_date(F.col("batch_path"))).drop("batch_path")
 
-    record = ["original_id", "record_date"]
-    again = delivered_again(decoded.select(*record, folder_date(F.col("batch_path")).alias("folder_date")), record)
-    stored = first_landing(facts(decoded), suspects=facts(decoded.join(again.select(*record), record, "left_semi")))
+    # Equal record ids have equal original ids. Hashes of paths are compared, as the least text of a group costs a sort.
+    path = F.xxhash64("batch_path")
+    ids = decoded.where(F.col("original_id").isNotNull()).groupBy("original_id").agg(F.min(path).alias("one"), F.max(path).alias("other"))
+    again = stored_copy(ids.where("one < other").select("original_id"), "landed-again")
+    stored = first_landing(facts(decoded), suspects=facts(decoded.join(again, "original_id", "left_semi")))
     return stored if with_folder else stored.drop("folder_date")
 
 
