@@ -39,8 +39,12 @@ SHARED, UNION = 4, 3
 #: Slots of the table that says how common a shingle is, and of the filter of texts to read again.
 SLOT_BITS, FILTER_BITS = 20, 23
 COMMON_FROM = 8
-#: Bytes of bitmaps in a block of classes, about.
-BLOCK_BYTES = 1 << 15
+#: Bits of a bitmap for each shingle, at least.
+BITS_EACH = 2
+#: Classes at one shingle that a task holds at a time.
+MOST_HELD = 1 << 16
+#: Bytes of bitmaps in a block of classes, about, and blocks that are compared in one place.
+BLOCK_BYTES, BLOCKS_TOGETHER = 1 << 15, 32
 _STEPS = [np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 2**64)) for k in range(WORDS)]
 _SETS = "doc_id long, n_shingles long, class long, bits binary, common array<long>, uses array<long>"
 
@@ -67,8 +71,8 @@ def _class_of(shingles: np.ndarray) -> int:
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
-    """A set as bits: four or more for each shingle, a power of two in all."""
-    size = max(64, 1 << (4 * len(shingles) - 1).bit_length())
+    """A set as bits: ``BITS_EACH`` or more for each shingle, a power of two in all."""
+    size = max(64, 1 << (BITS_EACH * len(shingles) - 1).bit_length())
     bits = np.zeros(size, np.uint8)
     bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
@@ -118,31 +122,45 @@ def _first_shingles(batches: Iterator[pa.RecordBatch], commonness: np.ndarray) -
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by shingle and class, those whose shingle has several classes, once each."""
-    last, before = None, None
+    """The classes that meet at a shingle, from rows sorted by shingle and class.
+
+    ``place`` is a digest of all classes that meet, so shingles of the same classes are one place. Where more
+    classes meet than are held at a time, the shingle itself is the place.
+    """
+    rest, crowded = np.zeros((3, 0), np.int64), None
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
-        if last is not None:
-            rows = np.concatenate([last, rows], axis=1)
+        rows = np.concatenate([rest, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
         new = np.ones(rows.shape[1], bool)
         new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(0)
         rows = rows[:, new]
-        same = np.zeros(rows.shape[1] + 1, bool)
-        same[1:-1] = rows[0, 1:] == rows[0, :-1]
-        same[0] = before is not None and before == rows[0, 0]
-        kept = (same[:-1] | same[1:])[:-1]
-        last = rows[:, -1:]
-        before = rows[0, -2] if rows.shape[1] > 1 else before
-        if kept.any():
-            yield _meetings(rows[:, :-1][:, kept])
-    if last is not None and before == last[0, 0]:
-        yield _meetings(last)
-
-
-def _meetings(rows: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1]), pa.array(rows[2].astype(np.int32))], ["shingle", "class", "n"])
+        if crowded is not None:
+            more = int(np.searchsorted(rows[0], crowded, "right"))
+            yield _meetings(rows[0, :more], rows[:, :more])
+            rows = rows[:, more:]
+        if rows.shape[1]:
+            crowded, last = None, int(np.searchsorted(rows[0], rows[0, -1], "left"))
+            yield from _places(rows[:, :last])
+            rows = rows[:, last:]
+            if rows.shape[1] > MOST_HELD:
+                crowded = rows[0, 0]
+                yield _meetings(rows[0], rows)
+                rows = rows[:, :0]
+        rest = rows
+    yield from _places(rest)
+
+
+def _places(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The meetings of whole groups of rows with the same shingle."""
+    if rows.shape[1]:
+        starts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+        sizes = np.diff(np.append(starts, rows.shape[1]))
+        digests = np.add.reduceat(mixed(rows[1].view(np.uint64)), starts)
+        kept = np.repeat(sizes > 1, sizes)
+        yield _meetings(np.repeat(mixed(digests).view(np.int64), sizes)[kept], rows[:, kept])
+
+
+def _meetings(places: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"place": pa.array(places), "class": pa.array(rows[1]), "n": pa.array(rows[2].astype(np.int32))})
 
 
 def _may_link(n: str, m: str) -> F.Column:
@@ -232,11 +250,11 @@ def _reader_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
             at = batch.column("slot").to_numpy()
             asked = table[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)
             for part in slices(iter([batch.filter(pa.array(asked == 1))])):
-                sets = _shingle_sets(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                sets = [s for s in _shingle_sets(part.column("text")) if len(s)]
+                yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["class", "shingles"])
 
-    rows = docs.select("doc_id", slot.alias("slot"), "text").mapInArrow(read, "doc_id long, shingles array<long>")
-    return rows.join(classes, "doc_id").groupBy("class").agg(F.first("shingles").alias("shingles"))
+    rows = docs.select(slot.alias("slot"), "text").mapInArrow(read, "class long, shingles array<long>")
+    return rows.groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -258,22 +276,36 @@ def _links(likely: DataFrame, classes: DataFrame, docs: DataFrame, store: Callab
 
 
 def _placed(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``met`` at shingles where several groups meet, with the group of each class and its ``rank``.
+    """The rows of ``met`` at places where several groups meet, with the group of each class and its ``rank``.
 
     The largest group ranks first; a class without a link is a group of its own.
     """
     sizes = groups.groupBy("grp").agg(F.count("*").alias("members"))
     rank = F.struct(-F.coalesce("members", F.lit(1)), F.xxhash64("grp"), "grp")
     placed = (met.join(groups.join(sizes, "grp"), "class", "left").withColumn("grp", F.coalesce("grp", "class"))
-              .select("shingle", "class", "n", "grp", rank.alias("rank")))
-    several = placed.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("shingle")
-    return placed.join(several, "shingle")
+              .select("place", "class", "n", "grp", rank.alias("rank")))
+    several = placed.groupBy("place").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("place")
+    return placed.join(several, "place")
 
 
-def _blocks(members: DataFrame, name: str) -> DataFrame:
-    """Rows of ``(home, band, class, n, grp, bits)`` as arrays of bounded size for each home and band."""
-    parts = members.groupBy("home", "band").agg((1 + F.floor(F.sum(F.length("bits")) / BLOCK_BYTES)).alias("parts"))
-    return (members.join(parts, ["home", "band"]).groupBy("home", "band", F.pmod(F.xxhash64("class"), "parts").alias("part"))
+def _spans(rows: DataFrame, name: str) -> DataFrame:
+    """For each home and band: the range of classes, sizes and groups in ``rows``, and the number of blocks they fill."""
+    bits = F.greatest(F.lit(64), F.pow(F.lit(2), F.ceil(F.log2(BITS_EACH * F.col("n")))))
+    ranges = [f(c).alias(f"{name}_{f.__name__}_{c}") for c in ("class", "n", "grp") for f in (F.min, F.max)]
+    return rows.groupBy("home", "band").agg(*ranges, (1 + F.floor(F.sum(bits) / (8 * BLOCK_BYTES))).alias(f"{name}_blocks"))
+
+
+def _blocks(members: DataFrame, classes: DataFrame, name: str, other: str) -> DataFrame:
+    """``members(home, band, class, n, grp)`` with their bitmaps as arrays of bounded size.
+
+    Blocks are dealt to places of ``BLOCKS_TOGETHER`` blocks of either side, so no place grows with its home.
+    """
+    place = ["home", "band", "these_at", "those_at"]
+    part = F.pmod(F.xxhash64("class"), F.col(f"{name}_blocks"))
+    visits = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(f"{other}_blocks") - 1) / BLOCKS_TOGETHER)))
+    dealt = members.withColumn("part", part).join(classes.select("class", "bits"), "class").withColumns({f"{name}_at": F.floor(F.col("part") / BLOCKS_TOGETHER), f"{other}_at": visits})
+    # Dealt by place, which serves both the blocks and their join.
+    return (dealt.select(*place, "part", "class", "n", "grp", "bits").repartition(*place).groupBy(*place, "part")
             .agg(F.collect_list(F.struct("class", "n", "grp", "bits")).alias(name), F.struct(F.min("class").alias("low"), F.max("class").alias("high")).alias(f"{name}_ids"),
                  F.struct(F.min("grp").alias("low"), F.max("grp").alias("high")).alias(f"{name}_groups")).drop("part"))
 
@@ -282,20 +314,31 @@ def _tiles(placed: DataFrame, classes: DataFrame, store: Callable[[DataFrame, st
     """Likely links between all classes of ``placed`` that share a shingle and lie in different groups.
 
     The home of a class is the first-ranking group that it meets. A class asks for the homes and size bands of
-    those it meets, and is compared with all that live there.
+    those it meets, and is compared with all that live there. A pair is found from its smaller class. Bitmaps are
+    only fetched for classes that can find or be found, by the ranges of classes, sizes and groups on the other side.
     """
-    first = placed.groupBy("shingle").agg(F.min("rank").alias("first"))
-    homes = placed.join(first, "shingle").groupBy("class").agg(F.min("first").getField("grp").alias("home"))
+    first = placed.groupBy("place").agg(F.min("rank").alias("first"))
+    homes = placed.join(first, "place").groupBy("class").agg(F.min("first").getField("grp").alias("home"))
     band = F.floor(F.log("n") / F.log(F.lit(SHARED / UNION)) + 1e-9).cast("int")
-    living = store(placed.join(homes, "class").select("shingle", "class", "n", "grp", "home", band.alias("band")), "living")
-    there = living.select("shingle", "home", "band").distinct()
-    near = living.select("shingle", "class", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"))
-    asked = near.join(there, ["shingle", "band"]).select("class", "home", "band").distinct()
-    members = living.select("class", "n", "grp", "home", "band").distinct().join(classes.select("class", "bits"), "class")
-    asking = asked.join(members.select("class", "n", "grp", "bits"), "class")
-    # A pair is found from its smaller class; blocks that hold one and the same group have no pair to find.
+    living = store(placed.join(homes, "class").select("place", "class", "n", "grp", "home", band.alias("band")), "living")
+    there = living.select("place", "home", "band").distinct()
+    near = living.select("place", "class", "n", "grp", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"))
+    asked = near.join(there, ["place", "band"]).select("class", "n", "grp", "home", "band").distinct()
+    members = living.select("class", "n", "grp", "home", "band").distinct()
+
+    def can_link(name: str) -> F.Column:
+        """Whether the ranges of a side hold another group and a size that is near enough."""
+        return (((F.col("grp") != F.col(f"{name}_min_grp")) | (F.col("grp") != F.col(f"{name}_max_grp")))
+                & (SHARED * F.col("n") >= UNION * F.col(f"{name}_min_n")) & (SHARED * F.col(f"{name}_max_n") >= UNION * F.col("n")))
+
+    asking = store(asked.join(_spans(members, "those"), ["home", "band"]).where(can_link("those") & (F.col("class") < F.col("those_max_class")))
+                   .select("class", "n", "grp", "home", "band", "those_blocks"), "asking")
+    spans = _spans(asking, "these")
+    found = members.join(spans, ["home", "band"]).where(can_link("these") & (F.col("class") > F.col("these_min_class")))
+    these = _blocks(asking.join(spans.select("home", "band", "these_blocks"), ["home", "band"]), classes, "these", "those")
+    those = _blocks(found.join(asking.select("home", "band", "those_blocks").distinct(), ["home", "band"]), classes, "those", "these")
     useful = (F.col("these_ids.low") < F.col("those_ids.high")) & ((F.col("these_groups.low") < F.col("those_groups.high")) | (F.col("those_groups.low") < F.col("these_groups.high")))
-    tiles = _blocks(asking, "these").join(_blocks(members, "those"), ["home", "band"]).where(useful).select("these", "those")
+    tiles = these.join(those, ["home", "band", "these_at", "those_at"]).where(useful).select("these", "those")
     return tiles.mapInArrow(_by_tiles, "a long, b long")
 
 
@@ -323,17 +366,17 @@ def similar_documents(docs: DataFrame, work_dir: str) -> DataFrame:
     commonness = _commonness(described)
     first = docs.select("text").mapInArrow(lambda batches: _first_shingles(batches, commonness), "shingle long, class long, n int")
     sorted_ = first.repartition("shingle").sortWithinPartitions("shingle", "class")
-    met = store(sorted_.mapInArrow(_shared, "shingle long, class long, n int"), "met")
+    met = store(sorted_.mapInArrow(_shared, "place long, class long, n int").distinct(), "met")
 
-    smallest = met.groupBy("shingle").agg(F.min(F.struct("n", "class")).alias("least"))
-    star = (met.join(smallest, "shingle").select(F.col("least.class").alias("a"), F.col("class").alias("b"), F.col("least.n").alias("n"), F.col("n").alias("m"))
+    smallest = met.groupBy("place").agg(F.min(F.struct("n", "class")).alias("least"))
+    star = (met.join(smallest, "place").select(F.col("least.class").alias("a"), F.col("class").alias("b"), F.col("least.n").alias("n"), F.col("n").alias("m"))
             .where((F.col("a") != F.col("b")) & _may_link("n", "m")).distinct())
     links = _links(_likely(star, classes), classes, docs, store, "first")
     groups = store(_grouped(links), "groups-first")
 
     placed = _placed(met, groups)
-    chosen = placed.groupBy("shingle").agg(F.min(F.struct("rank", F.xxhash64("shingle", "class").alias("any"), "class", "n")).alias("one"))
-    star = (placed.join(chosen, "shingle").where(F.col("grp") != F.col("one.rank.grp"))
+    chosen = placed.groupBy("place").agg(F.min(F.struct("rank", F.xxhash64("place", "class").alias("any"), "class", "n")).alias("one"))
+    star = (placed.join(chosen, "place").where(F.col("grp") != F.col("one.rank.grp"))
             .select(F.col("one.class").alias("a"), F.col("class").alias("b"), F.col("one.n").alias("n"), F.col("n").alias("m")).where(_may_link("n", "m")).distinct())
     links = _links(_likely(star, classes), classes, docs, store, "second")
     groups = store(_grouped(groups.select(F.col("class").alias("a"), F.col("grp").alias("b")).union(links)), "groups-second")
