@@ -79,15 +79,14 @@ def _cell(value, origin: float):
     return F.floor((value + F.lit(origin)) / F.lit(CELL_DEGREES)).cast("int")
 
 
-def nearest_city(airports: DataFrame, cities: DataFrame, max_km: float = 50.0) -> DataFrame:
-    """Assign each airport ``(airport_id, latitude, longitude)`` its nearest city within ``max_km``.
+def cities_within(points: DataFrame, cities: DataFrame, max_km: float, point_id: str) -> DataFrame:
+    """All ``(point_id, city_id, distance_km)`` with one of the city's points within ``max_km`` of the point.
 
-    Cities sit in one grid cell each. Each airport visits only the cells that overlap the
+    Cities sit in one grid cell each. Each point visits only the cells that overlap the
     bounding box of its search circle (latitude +-r, longitude +-asin(sin r / cos lat); every
     longitude near a pole), so the candidate join is an equi-join on the cell, never a cross
-    join, and no candidate is dropped: the box contains the whole circle. Exact haversine
-    distances then pick the nearest city, ties going to the smaller ``city_id``; a city with
-    several points uses its nearest one.
+    join, and no candidate is dropped: the box contains the whole circle. A city with several
+    points has a row for each of them.
     """
     radius = (max_km * 1.001) / EARTH_RADIUS_KM  # a hair wider than the circle
     radius_deg = math.degrees(radius)
@@ -97,21 +96,25 @@ def nearest_city(airports: DataFrame, cities: DataFrame, max_km: float = 50.0) -
     span = F.degrees(F.asin(F.least(F.lit(1.0), F.lit(math.sin(radius)) / F.cos(F.radians(lat)))))
     lon_lo = F.when(polar, F.lit(0)).otherwise(_cell(lon - span, 180.0))
     lon_hi = F.when(polar, F.lit(LON_CELLS - 1)).otherwise(_cell(lon + span, 180.0))
-    probes = (airports
+    probes = (points
               .withColumn("lat_cell", F.explode(F.sequence(_cell(lat - F.lit(radius_deg), 90.0),
                                                            _cell(lat + F.lit(radius_deg), 90.0))))
               .withColumn("lon_cell", F.explode(F.sequence(lon_lo, lon_hi)))
               .withColumn("lon_cell", F.pmod(F.col("lon_cell"), F.lit(LON_CELLS)))
-              .select("airport_id", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
+              .select(point_id, F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
                       "lat_cell", "lon_cell").distinct())
     located = (cities.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
                .select("city_id", "latitude", "longitude").distinct()
                .withColumns({"lat_cell": _cell(F.col("latitude"), 90.0),
                              "lon_cell": F.pmod(_cell(F.col("longitude"), 180.0), F.lit(LON_CELLS))}))
-    pairs = (probes.join(located, ["lat_cell", "lon_cell"])
-             .withColumn("distance_km", haversine_km(F.col("a_lat"), F.col("a_lon"),
-                                                     F.col("latitude"), F.col("longitude")))
-             .where(F.col("distance_km") <= max_km))
-    best = pairs.groupBy("airport_id").agg(F.min(F.struct("distance_km", "city_id")).alias("best"))
+    distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"))
+    return (probes.join(located, ["lat_cell", "lon_cell"]).select(point_id, "city_id", distance.alias("distance_km"))
+            .where(F.col("distance_km") <= max_km))
+
+
+def nearest_city(airports: DataFrame, cities: DataFrame, max_km: float = 50.0) -> DataFrame:
+    """Assign each airport ``(airport_id, latitude, longitude)`` its nearest city within ``max_km``, ties going to the smaller ``city_id``."""
+    best = (cities_within(airports, cities, max_km, "airport_id")
+            .groupBy("airport_id").agg(F.min(F.struct("distance_km", "city_id")).alias("best")))
     return best.select("airport_id", F.col("best.city_id").alias("city_id"),
                        F.col("best.distance_km").alias("distance_km"))

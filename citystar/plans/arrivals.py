@@ -8,6 +8,9 @@ each task first.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -247,3 +250,34 @@ def approx_stay_quantiles(facts: DataFrame, accuracy: int = 1000) -> DataFrame:
         F.percentile_approx("_stay", [0.5, 0.9], accuracy).alias("_q"))
     return q.select("visa_category", "n_stays", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"))
+
+
+#: What is told of published arrivals, in the order in which it is given up.
+PUBLISHED_DETAILS = ["port_city_id", "month", "state_code", "birth_decade", "country_of_citizen_code"]
+
+
+def anonymous_counts(facts: DataFrame, cities: DataFrame, work_dir: str, least: int = 10) -> DataFrame:
+    """Arrival counts of groups of ``least`` or more travellers, in as much detail as that allows.
+
+    Facts whose group is too small lose one detail and are grouped again, down to the citizenship alone; those still
+    in a small group then are left out. Facts are first counted per traveller and details. ``work_dir`` is a new
+    folder shared by all machines; it holds what is left after each level.
+    """
+    spark = facts.sparkSession
+    states = cities.groupBy(F.col("city_id").alias("port_city_id")).agg(F.min("state_code").alias("state_code"))
+    decade = (F.floor(F.col("birth_year") / 10) * 10).cast("int")
+    rest = (facts.where(F.col("admission_number").isNotNull()).join(states, "port_city_id", "left")
+            .withColumns({"month": F.trunc("arrival_date", "month"), "birth_decade": decade})
+            .groupBy(*PUBLISHED_DETAILS, "admission_number").agg(F.count(F.lit(1)).alias("n")))
+    published = []
+    for dropped in range(len(PUBLISHED_DETAILS)):
+        rest.write.parquet(f"{work_dir}/level-{dropped + 1}")
+        rest = spark.read.schema(rest.schema).parquet(f"{work_dir}/level-{dropped + 1}")
+        told = PUBLISHED_DETAILS[dropped:]
+        groups = rest.groupBy(*told).agg(F.count_distinct("admission_number").alias("n_travellers"), F.sum("n").alias("n_arrivals")).where(F.col("n_travellers") >= least)
+        untold = {c: F.lit(None).cast(rest.schema[c].dataType) for c in PUBLISHED_DETAILS[:dropped]}
+        published.append(groups.withColumns({"level": F.lit(dropped + 1), **untold})
+                         .select("level", "port_city_id", "state_code", "month", "country_of_citizen_code", "birth_decade", "n_travellers", "n_arrivals"))
+        seen = groups.select(*[F.col(c).alias(f"_{c}") for c in told])
+        rest = rest.join(seen, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in told]), "left_anti")
+    return reduce(DataFrame.unionByName, published)

@@ -223,7 +223,38 @@ _NEAREST = (
         "placed AS (SELECT airport_id, city_id, distance_km FROM (SELECT *, row_number() OVER (PARTITION BY airport_id "
         "ORDER BY distance_km, city_id) AS r FROM d WHERE distance_km <= 50.0) WHERE r = 1) ")
 
+def _published() -> str:
+    """Groups of ten travellers at each level, from the facts that no earlier level published."""
+    details = ["port_city_id", "month", "state_code", "birth_decade", "country_of_citizen_code"]
+    steps = [", left1 AS MATERIALIZED (SELECT a.port_city_id, CAST(date_trunc('month', arrival_date) AS DATE) AS month, s.state_code, "
+             "CAST(floor(birth_year / 10.0) * 10 AS INTEGER) AS birth_decade, country_of_citizen_code, admission_number FROM stored_arrivals a "
+             "LEFT JOIN (SELECT city_id, min(state_code) AS state_code FROM cities GROUP BY 1) s ON a.port_city_id = s.city_id "
+             "WHERE admission_number IS NOT NULL)"]
+    for level in range(1, 6):
+        told = details[level - 1:]
+        same = " AND ".join(f"g.{c} IS NOT DISTINCT FROM l.{c}" for c in told)
+        steps.append(f"groups{level} AS MATERIALIZED (SELECT {', '.join(told)}, count(DISTINCT admission_number) AS n_travellers, count(*) AS n_arrivals "
+                     f"FROM left{level} GROUP BY {', '.join(told)} HAVING count(DISTINCT admission_number) >= 10)")
+        steps.append(f"left{level + 1} AS MATERIALIZED (SELECT * FROM left{level} l WHERE NOT EXISTS (SELECT 1 FROM groups{level} g WHERE {same}))")
+    shown = ["port_city_id", "state_code", "month", "country_of_citizen_code", "birth_decade"]
+    return ", ".join(steps) + " " + " UNION ALL ".join(
+        f"SELECT {level} AS level, {', '.join(c if c in details[level - 1:] else f'NULL AS {c}' for c in shown)}, n_travellers, n_arrivals FROM groups{level}"
+        for level in range(1, 6))
+
+
 EXPECTED_SQL: dict[str, str] = {
+    "publish_anonymous_arrivals": _q(_published()),
+    "complete_city_temperatures": _q(
+        f", months AS (SELECT {LAT} AS lat, {LON} AS lon, record_date, avg(average_temp) AS average_temp FROM "
+        "(SELECT DISTINCT * EXCLUDE (batch_path) FROM temperature_readings WHERE country = 'United States') GROUP BY 1, 2, 3), "
+        "own AS (SELECT DISTINCT city_id, latitude, longitude FROM cities WHERE latitude IS NOT NULL AND longitude IS NOT NULL), "
+        "positions AS (SELECT * FROM own UNION SELECT city_id, latitude, longitude FROM airport_facts WHERE latitude IS NOT NULL "
+        "AND longitude IS NOT NULL AND city_id NOT IN (SELECT city_id FROM own)), "
+        "near AS (SELECT city_id, lat, lon, min(2 * 6371.0 * asin(sqrt(pow(sin(radians(latitude - lat) / 2), 2) "
+        "+ cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon) / 2), 2)))) AS distance_km "
+        "FROM positions CROSS JOIN (SELECT DISTINCT lat, lon FROM months WHERE lat IS NOT NULL AND lon IS NOT NULL) GROUP BY 1, 2, 3) "
+        "SELECT city_id, record_date, average_temp, distance_km FROM (SELECT *, row_number() OVER (PARTITION BY city_id, record_date "
+        "ORDER BY distance_km, lat, lon) AS r FROM near JOIN months USING (lat, lon) WHERE distance_km <= 150 AND average_temp IS NOT NULL) WHERE r = 1"),
     "decode_immigration_fields": _q(
         "SELECT record_id, original_id, record_date, record_year, record_month, ins_num, admission_number, "
         "admission_date, country_of_citizen_code, country_of_resident_code, port_id, address_state, mode_id, "

@@ -327,6 +327,12 @@ def travellers_present_by_day(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.travellers_present(Inputs(spark, root).stored_arrivals)
 
 
+def publish_anonymous_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival counts for publication: no row tells of fewer than ten travellers."""
+    inputs = Inputs(spark, root)
+    return arrivals.anonymous_counts(inputs.stored_arrivals, inputs.city_dimension, new_work_dir(spark, "anonymous-arrivals"))
+
+
 def busiest_day_per_port_city(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.busiest_day(Inputs(spark, root).stored_arrivals)
 
@@ -361,6 +367,12 @@ def city_temperature_trend(spark: SparkSession, root: str) -> DataFrame:
     return temperature.temperature_trend(Inputs(spark, root).stored_temperature)
 
 
+def complete_city_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly temperatures per city with as few gaps as nearby stations allow."""
+    inputs = Inputs(spark, root)
+    return temperature.complete_series(inputs.raw.temperature_readings(), temperature.city_positions(inputs.city_dimension, inputs.airport_facts))
+
+
 def temperature_coverage_by_city(spark: SparkSession, root: str) -> DataFrame:
     return temperature.temperature_coverage(Inputs(spark, root).stored_temperature)
 

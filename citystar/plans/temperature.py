@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citystar.functions import folder_date, latitude_from_text, longitude_from_text, md5_key
 from citystar.operators import first_failing, first_landing, matched_flag
-from citystar.plans.airports import is_exactly
+from citystar.plans.airports import cities_within, is_exactly
 from citystar.sources import schemas
 
 
@@ -141,3 +141,26 @@ def fill_missing(facts: DataFrame) -> DataFrame:
     return joined.select("record_id", "city_id", "record_date", "average_temp",
                          filled.alias("filled_temp"),
                          (F.col("average_temp").isNull() & filled.isNotNull()).alias("filled"))
+
+
+def city_positions(cities: DataFrame, airport_facts: DataFrame) -> DataFrame:
+    """``(city_id, latitude, longitude)``: the city's own points or, where it has none, those of its airports."""
+    known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    own, of_airports = (rows.where(known).select("city_id", "latitude", "longitude").distinct() for rows in (cities, airport_facts))
+    return own.unionByName(of_airports.join(own.select("city_id").distinct(), "city_id", "left_anti"))
+
+
+def complete_series(readings: DataFrame, positions: DataFrame, max_km: float = 150.0) -> DataFrame:
+    """Each city's monthly temperature from the nearest US station within ``max_km`` that has one for the month.
+
+    Readings are averaged per station and month before they meet the cities. Ties go to the smaller latitude,
+    then longitude.
+    """
+    landed_once = readings.where(F.col("country") == "United States").drop("batch_path").distinct()
+    months = (clean_coordinates(landed_once).where(F.col("numeric_lat").isNotNull() & F.col("numeric_long").isNotNull())
+              .groupBy(F.struct(F.col("numeric_lat").alias("latitude"), F.col("numeric_long").alias("longitude")).alias("station"), "record_date")
+              .agg(F.avg("average_temp").alias("average_temp")).where(F.col("average_temp").isNotNull()))
+    stations = months.select("station").distinct().select("station", "station.latitude", "station.longitude")
+    near = cities_within(stations, positions, max_km, "station").groupBy("city_id", "station").agg(F.min("distance_km").alias("distance_km"))
+    best = near.join(months, "station").groupBy("city_id", "record_date").agg(F.min(F.struct("distance_km", "station", "average_temp")).alias("best"))
+    return best.select("city_id", "record_date", "best.average_temp", "best.distance_km")
