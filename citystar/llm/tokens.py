@@ -22,6 +22,7 @@ _UNCLEAR_SPACES = re.compile(r"\s (?:\s|\Z)")
 _PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,!?;:]+|(?<=\S)\n(?=\S)")
 #: Byte-level vocabularies write each byte as one letter: those without a visible one of their own take the letters from 256 on.
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+_SPACE = chr(_BYTE_LETTERS[32])
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 100
 
@@ -40,14 +41,22 @@ def _word_prefix(config: dict) -> str | None:
 
 
 class _Words(dict):
-    """The ids of words; one that is asked for first is encoded then."""
+    """The ids of words; one that is asked for first is encoded then.
+
+    When it is full, words asked for since it was last full stay known.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self._encode = encode
+        self._encode, self._before = encode, {}
+
+    def make_room(self, most: int) -> None:
+        if len(self) > most:
+            self._before = dict(self)
+            self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
+        ids = self._before.get(word) or self._encode(word)
         if len(word) <= LONGEST_REMEMBERED:
             self[word] = ids
         return ids
@@ -79,7 +88,8 @@ class TextEncoder:
         """The ids of Latin letters, which may follow a space."""
         if self._lower:
             text = text.lower()
-        ids = [token.id for token in self._model.tokenize(text.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        letters = text.replace(" ", _SPACE) if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = [token.id for token in self._model.tokenize(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
@@ -94,8 +104,7 @@ class TextEncoder:
     def _text(self, text: str) -> bytes:
         if self._prefix is None or self._prefix and _UNCLEAR_SPACES.search(text):
             return self._whole(text)
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
+        self._words.make_room(REMEMBERED_WORDS)
         words = text.split(" ")
         first = self._whole(words.pop(0)) if self._prefix else b""
         return first + b"".join(map(self._words.__getitem__, words))
