@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from citystar.plans import jobs
+from citystar.plans import immigration, jobs
 
 
 def plan(df) -> str:
@@ -33,3 +33,21 @@ def test_raw_scans_are_pruned_and_filtered(spark, test_data_dir):
     df = jobs.airports_by_state_and_type(spark, f"{test_data_dir}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(country), EqualTo(country,US)]" in text
+
+
+def test_records_are_not_shuffled_to_find_their_rejects(spark, scratch):
+    """The pairs of ports and states that name a city are few, whatever the product of both tables' sizes."""
+    n = 400
+    tables = {
+        "ports": spark.range(n).selectExpr("'P' || id AS port_id", "'Town ' || id AS port_name", "'NY' AS region_code"),
+        "cities": spark.range(n).selectExpr("id AS city_id", "'Town ' || (id * 2) AS city", "'NY' AS state_code"),
+        "modes": spark.range(1).selectExpr("CAST(1 AS int) AS mode_id", "'Air' AS mode"),
+        "visas": spark.range(1).selectExpr("CAST(1 AS int) AS visa_id", "'Business' AS visa_type"),
+        "decoded": spark.range(n).selectExpr("CAST(1 AS int) AS mode_id", "CAST(1 AS int) AS visa_id", "'P' || id AS port_id", "'NY' AS address_state"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}")
+    read = {name: spark.read.parquet(f"{scratch}/{name}") for name in tables}
+    resolved = immigration.resolve_arrivals(read["decoded"], read["modes"], read["visas"], read["ports"], read["cities"])
+    assert "SortMergeJoin" not in resolved._jdf.queryExecution().executedPlan().toString()
+    assert {(r.reason, r["count"]) for r in resolved.groupBy("reason").count().collect()} == {(None, n // 2), ("no_city", n // 2)}
