@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citystar.llm.folds import held_out
+from citystar.llm.tokens import forget_encoders
 from citystar.llm.words import NO_LETTERS, slices, span_hashes, text_bytes, word_spans
 
 #: Documents and distinct words that each language is learnt from.
 MOST_DOCUMENTS = 4_000
 MOST_WORDS = 100_000
-MOST_TOGETHER = 20_000
+MOST_TOGETHER = 1_000
 LONGEST_PART = 24
 LONGEST_PIECE = 10
 UNKNOWN = "und"
@@ -150,6 +151,7 @@ def _cut(words: list[str]) -> tuple[list[str], np.ndarray]:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_encoders()
     for batch in slices(batches):
         words, text, place = _parts(batch.column("text"))
         parts, word = _cut(words)
@@ -218,6 +220,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every text of ``docs(doc_id, text)``; the score is the language's posterior probability."""
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in slices(batches):
             lang, score = _predicted(batch, model)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": lang, "score": score})
@@ -235,6 +238,7 @@ def with_language(docs: DataFrame, model: Model) -> DataFrame:
     columns = docs.columns
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in slices(batches):
             lang, _ = _predicted(batch, model)
             lang = pc.if_else(pc.equal(lang, UNKNOWN), pa.scalar(None, pa.string()), lang)

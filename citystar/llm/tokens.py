@@ -10,6 +10,7 @@ ids are the library's own either way.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 import re
@@ -120,6 +121,13 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def forget_encoders() -> None:
+    """Free the encoders of this Python worker and the words they remember, before work that needs memory but no tokens."""
+    if text_encoder.cache_info().currsize:
+        text_encoder.cache_clear()
+        gc.collect()  # an encoder and its words refer to each other
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

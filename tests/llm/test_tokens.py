@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from citystar.llm import packing, rans
+from citystar.llm import language, packing, rans
 from citystar.llm.digest_cache import count_tokens
 from citystar.llm.token_files import read_token_files, write_token_files
 from citystar.llm.tokens import text_encoder, tokenizer_file
@@ -44,6 +44,12 @@ def test_remembered_words_give_the_same_ids(name):
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain_ids(name, t) for t in texts]
 
 
+def test_language_tasks_free_the_words_that_encoders_remember():
+    text_encoder(tokenizer_file("word_bpe_49k.json")).encode(["a word"])
+    list(language._word_counts(iter([])))
+    assert text_encoder.cache_info().currsize == 0
+
+
 def test_token_files_round_trip(spark, scratch):
     write_token_files(documents(spark, ODD), f"{scratch}/t", tokenizer_file("byte_bpe_50k.json"), end_id=2)
     rows = read_token_files(spark, f"{scratch}/t").orderBy("doc_id").collect()
