@@ -131,6 +131,12 @@ def test_repair_and_compaction_keep_the_stored_facts(spark, world, tmp_path, mon
     assert table(wh) == whole
 
 
+def test_facts_are_compared_by_short_marks(spark):
+    facts = spark.createDataFrame([("ab", 1, "x", None), ("ab", 1, None, "x"), ("ab", 1, "x", None), (None, None, None, None)], "record_id string, port int, a string, b string")
+    marks = upkeep._marks(facts, ["port"])
+    assert marks.columns == ["port", "_id", "_values"] and marks.distinct().count() == 3
+
+
 @pytest.mark.parametrize("step", ["written", "decided", "stored"])
 def test_a_load_stopped_at_any_step_stores_each_fact_once(spark, world, tmp_path, monkeypatch, step):
     wh, progress = fresh(spark, world, str(tmp_path))
