@@ -74,6 +74,11 @@ def test_folder_dates(spark):
         dt.date(2016, 7, 4), dt.date(2016, 7, 4), None, None, None, None]
 
 
+def test_folder_dates_stay_out_of_the_generated_loop(spark):
+    dated = spark.range(1).select(F.concat("id", F.lit("/7/4/x")).alias("path")).select(cf.folder_date(F.col("path")))
+    assert dated._jdf.queryExecution().executedPlan().toString().startswith("Project")  # what is in the loop begins with a star
+
+
 def test_md5_key_has_no_separator_and_null_wins(spark):
     df = spark.createDataFrame([(1, dt.date(2013, 8, 1)), (None, dt.date(2013, 8, 1))], "id bigint, d date")
     keys = [r[0] for r in df.select(cf.md5_key(F.col("id"), F.col("d"))).collect()]
