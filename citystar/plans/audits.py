@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citystar.functions import folder_date, port_region, state_from_region
+from citystar.operators.relational import values_hash
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -38,10 +39,14 @@ def unknown_state_codes(state_codes: DataFrame, demographics: DataFrame, airport
 
 
 def folder_volumes(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows and distinct rows per landed file (``batch_path``) of each source."""
+    """Rows and distinct rows per landed file (``batch_path``) of each source.
+
+    Rows are told apart by two 64-bit hashes, which take a task far less memory than whole rows.
+    """
     parts = []
     for name, df in tables.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        hashed = df.select("batch_path", values_hash(df).alias("_one"), F.xxhash64(F.lit(1), *df.columns).alias("_other"))
+        copies = hashed.groupBy(*hashed.columns).agg(F.count(F.lit(1)).alias("_copies"))
         files = copies.groupBy("batch_path").agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         parts.append(files.select(F.lit(name).alias("source"), "batch_path", folder_date(F.col("batch_path")).alias("folder_date"),
                                   "n_rows", "n_distinct"))

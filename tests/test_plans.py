@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from citystar.plans import immigration, jobs
+from citystar.plans import audits, immigration, jobs
 
 
 def plan(df) -> str:
@@ -51,3 +51,11 @@ def test_records_are_not_shuffled_to_find_their_rejects(spark, scratch):
     resolved = immigration.resolve_arrivals(read["decoded"], read["modes"], read["visas"], read["ports"], read["cities"])
     assert "SortMergeJoin" not in resolved._jdf.queryExecution().executedPlan().toString()
     assert {(r.reason, r["count"]) for r in resolved.groupBy("reason").count().collect()} == {(None, n // 2), ("no_city", n // 2)}
+
+
+def test_landed_rows_are_told_apart_without_grouping_whole_rows(spark):
+    landed = [("x", None, 1.0, "2016/7/4/f"), (None, "x", 1.0, "2016/7/4/f"), ("x", None, 1.0, "2016/7/4/f"), (None, None, None, "odd")]
+    volumes = audits.folder_volumes({"made_up": spark.createDataFrame(landed, "a string, b string, c double, batch_path string")})
+    assert {(r["batch_path"], r["n_rows"], r["n_distinct"]) for r in volumes.collect()} == {("2016/7/4/f", 3, 2), ("odd", 1, 1)}
+    keys = re.findall(r"Aggregate \[(.*?)\]", volumes._jdf.queryExecution().optimizedPlan().toString())
+    assert keys and all("c#" not in k for k in keys)
