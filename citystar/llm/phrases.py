@@ -30,9 +30,10 @@ from citystar.llm.words import mixed, slices, span_hashes, text_bytes, word_span
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 SEPARATORS = BREAKS | np.isin(np.arange(256), [9, 32])
 LEAST = 10
-SLICE_BYTES = 6 << 20
+#: Text that a task cuts at once; its suffixes and what sorting them needs take some 50 times as much memory.
+SLICE_BYTES = 2 << 20
 #: Suffixes that are sorted at once, about; pairs that may be more frequent are split. A task sorts one bucket after another.
-BUCKET_SUFFIXES = 2_000_000
+BUCKET_SUFFIXES = 1_000_000
 MOST_TASKS = 100_000
 BITS = 1 << 23
 LONG_WORD = 256
@@ -98,40 +99,41 @@ def _bits(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _suffixes(docs: DataFrame, seed: int, buckets: int, common: np.ndarray, hot: np.ndarray) -> DataFrame:
+def _cut(batches: Iterator[pa.RecordBatch], seed: int, buckets: int, common: np.ndarray, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The suffixes of each slice, cut to three common words of one piece: one row for each bucket that they are dealt to.
 
     A row packs its distinct suffixes: all first words, all second, all third (0: none), then their numbers times two, plus one
     for pairs that are split over several buckets.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most_bytes=SLICE_BYTES):
-            words = _Words(batch, seed)
-            keys = np.append(words.keys, np.zeros(2, np.uint64))
-            known = np.append(_bits(common, words.keys), [False, False])
-            joined = known[1:] & np.append(~words.begins[1:], False) & known[:-1]  # a word and the next one
-            first = np.flatnonzero(joined[:-1])
-            parts = [keys[first], keys[first + 1], np.where(joined[first + 1], keys[first + 2], np.uint64(0))]
-            pair = mixed(parts[0] * np.uint64(3) + parts[1])
-            whole = mixed(pair + parts[2])
-            split = _bits(hot, parts[0]) & _bits(hot, parts[1])
-            # Sorted by where they go, with equal pairs and then equal suffixes side by side.
-            low = np.uint64(0xFFFFFF)
-            place = np.where(split, whole, (pair & ~low) | (whole & low))
-            order = np.argsort(place)
-            parts, split, place = [p[order] for p in parts], split[order], place[order]
-            new = np.ones(len(order) + 1, bool)
-            new[1:-1] = np.logical_or.reduce([p[1:] != p[:-1] for p in parts])
-            at = np.flatnonzero(new)
-            n, at = np.diff(at), at[:-1]
-            bucket = ((place[at] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            parts, marked = [p[at] for p in parts], (2 * n + split[at]).astype(np.uint32)
-            dealt, starts = np.unique(bucket, return_index=True)
-            ends = [*starts[1:].tolist(), len(at)]
-            packed = [b"".join([p[a:b].tobytes() for p in [*parts, marked]]) for a, b in zip(starts.tolist(), ends)]
-            yield pa.RecordBatch.from_arrays([pa.array(dealt), pa.array(packed, pa.binary())], ["bucket", "suffixes"])
-
-    return _with_language(docs).mapInArrow(cut, "bucket long, suffixes binary")
+    for batch in slices(batches, most_bytes=SLICE_BYTES):
+        words = _Words(batch, seed)
+        keys = np.append(words.keys, np.zeros(2, np.uint64))
+        known = np.append(_bits(common, words.keys), [False, False])
+        joined = known[1:] & np.append(~words.begins[1:], False) & known[:-1]  # a word and the next one
+        first = np.flatnonzero(joined[:-1])
+        parts = [keys[first], keys[first + 1], np.where(joined[first + 1], keys[first + 2], np.uint64(0))]
+        pair = mixed(parts[0] * np.uint64(3) + parts[1])
+        whole = mixed(pair + parts[2])
+        split = _bits(hot, parts[0]) & _bits(hot, parts[1])
+        # Sorted by where they go, with equal pairs and then equal suffixes side by side.
+        low = np.uint64(0xFFFFFF)
+        place = np.where(split, whole, (pair & ~low) | (whole & low))
+        order = np.argsort(place)
+        parts, split, place = [p[order] for p in parts], split[order], place[order]
+        new = np.ones(len(order) + 1, bool)
+        new[1:-1] = np.logical_or.reduce([p[1:] != p[:-1] for p in parts])
+        at = np.flatnonzero(new)
+        n, at = np.diff(at), at[:-1]
+        bucket = ((place[at] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        parts, marked = [p[at] for p in parts], (2 * n + split[at]).astype(np.uint32)
+        dealt, starts = np.unique(bucket, return_index=True)
+        ends = [*starts[1:].tolist(), len(at)]
+        packed = [b"".join([p[a:b].tobytes() for p in [*parts, marked]]) for a, b in zip(starts.tolist(), ends)]
+        yield pa.RecordBatch.from_arrays([pa.array(dealt), pa.array(packed, pa.binary())], ["bucket", "suffixes"])
+
+
+def _suffixes(docs: DataFrame, seed: int, buckets: int, common: np.ndarray, hot: np.ndarray) -> DataFrame:
+    return _with_language(docs).mapInArrow(lambda batches: _cut(batches, seed, buckets, common, hot), "bucket long, suffixes binary")
 
 
 def sorted_counts(keys: list[np.ndarray], n: np.ndarray, least: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -165,27 +167,29 @@ def sorted_counts(keys: list[np.ndarray], n: np.ndarray, least: list[int]) -> It
             parts.append((pointers, depth + 1))
 
 
-def _unpacked(rows: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
-    sizes = [len(row) // 28 for row in rows]
+def _unpacked(rows: list[pa.Buffer]) -> tuple[list[np.ndarray], np.ndarray]:
+    sizes = [row.size // 28 for row in rows]
     keys = [np.concatenate([np.frombuffer(row, np.int64, n, 8 * n * depth) for row, n in zip(rows, sizes)]) for depth in range(3)]
     return keys, np.concatenate([np.frombuffer(row, np.uint32, n, 24 * n) for row, n in zip(rows, sizes)]).astype(np.int64)
 
 
 def _count_phrases(suffixes: DataFrame, tasks: int, least: int) -> DataFrame:
     """``(first, second, third, n)`` of all phrases with at least ``least`` occurrences; ``third`` is 0 for pairs."""
-    def counted(rows: list[bytes]) -> Iterator[pa.RecordBatch]:
+    def counted(rows: list[pa.Buffer]) -> Iterator[pa.RecordBatch]:
         keys, marked = _unpacked(rows)
         for split in (0, 1):
             chosen = marked & 1 == split
-            some, n = [k[chosen] for k in keys], marked[chosen] >> 1
+            if not chosen.any():
+                continue
+            some, n = keys if chosen.all() else [k[chosen] for k in keys], marked[chosen] >> 1
             found = np.array(list(sorted_counts(some, n, [1, 1, least] if split else [least] * 3)), np.int64).reshape(-1, 3)
             third = np.where(found[:, 1] == 2, some[2][found[:, 0]], 0)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (some[0][found[:, 0]], some[1][found[:, 0]], third, found[:, 2])], [*KEYS, "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((bucket, row) for batch in batches for bucket, row in zip(batch.column("bucket").to_pylist(), batch.column("suffixes").to_pylist()))
+        rows = ((bucket, row) for batch in batches for bucket, row in zip(batch.column("bucket").to_pylist(), batch.column("suffixes")))
         for _, of_bucket in itertools.groupby(rows, key=lambda r: r[0]):
-            yield from counted([row for _, row in of_bucket])
+            yield from counted([row.as_buffer() for _, row in of_bucket])  # not copied out of their batch
 
     dealt = suffixes.repartition(tasks, "bucket").sortWithinPartitions("bucket")
     phrases = dealt.mapInArrow(count, ", ".join(f"{k} long" for k in [*KEYS, "n"]))

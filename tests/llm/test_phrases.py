@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from citystar.llm import phrases
@@ -59,3 +62,14 @@ def test_score_is_exact_beyond_64_bits(spark):
     a, left, right = 3 * 10**12 + 7, 4 * 10**12 + 1, 9 * 10**12 + 11
     row = spark.createDataFrame([(a, left, right)], "a long, l long, r long")
     assert row.select(phrases._score(row["a"], row["l"], row["r"])).first()[0] == 10**6 * a * a // (left * right)
+
+
+def test_cutting_many_texts_takes_little_memory():
+    texts = [prose(2000, k) for k in range(600)]
+    batch = pa.record_batch({"lang": ["en"] * len(texts), "text": texts})
+    common, hot = np.full(phrases.BITS // 8, 255, np.uint8), np.zeros(phrases.BITS // 8, np.uint8)
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in phrases._cut(iter([batch]), 1, 50, common, hot))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows and peak < 100 << 20, (batch.nbytes, peak)
