@@ -276,3 +276,15 @@ def test_readings_without_a_folder_date_are_kept(spark, tmp_path):
     raw.write.parquet(str(tmp_path / "landing" / "year=2016" / "month=7" / "day=1"))
     out = trackers.dedup_readings(spark, str(tmp_path / "landing"), str(tmp_path / "d"))
     assert rows(out, "record_date", "first_folder_date") == [(dt.date(2013, 8, 1), None)]
+
+
+def test_stored_ids_are_found_without_shuffling_the_facts(spark):
+    day, later = dt.date(2016, 7, 1), dt.date(2016, 7, 2)
+    schema = "record_id string, folder_date date, source_file string"
+    history = spark.createDataFrame([("a", day, "f"), ("a", day, "f"), ("b", day, "f"), ("c", day, None), (None, day, "f"), ("z", day, "f")], schema)
+    facts = spark.createDataFrame([("a", later, "g"), ("b", day, "g"), ("b", day, "f"), ("c", day, None), (None, later, "g"), ("d", later, "g"), ("d", later, "g")], schema)
+    kept = loads.not_stored(facts, facts, history, once=False)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, [r for r in facts.collect() if (r[0], r[2]) not in {("a", "g"), ("b", "f")}]))
+    assert sorted(r[0] or "" for r in loads.not_stored(facts, facts, history, once=True).collect()) == ["", "d", "d"]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
