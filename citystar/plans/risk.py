@@ -14,9 +14,15 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citystar.operators import stored_copy
+
 CATEGORIES = ["visa_type_level", "visa_category_level", "transportation_mode_level", "age_band", "admitted_days_band",
               "citizen_code"]
 
+#: Columns of a fact that the model and the scores need.
+NEEDED = ["record_id", "port_city_id", "visa_type", "visa_category", "transportation_mode", "record_year", "birth_year",
+          "country_of_citizen_code", "arrival_date", "admission_date", "departure_date"]
+
 
 def _band(days: Column, edges: list[int]) -> Column:
     expr = F.lit(f">{edges[-1]}")
@@ -64,7 +70,10 @@ def score_open_records(facts: DataFrame, model: PipelineModel | None = None) ->
 
     Records without an admitted-until date can't overstay one; their risk is NULL.
     """
-    model = model or fit(closed_records(facts))
+    if model is None:
+        # Learning goes over the facts several times; without a copy, each time would decode and look up all records again.
+        facts = stored_copy(facts.select(*NEEDED), "overstay-facts")
+        model = fit(closed_records(facts))
     open_rows = traits(facts.where(F.col("departure_date").isNull()))
     return probability_of_overstay(model, open_rows).select(
         "record_id", "port_city_id", "visa_type", "arrival_date", "admission_date",

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from citystar.plans import forecast, risk
 from citystar.sources import schemas
@@ -61,3 +62,15 @@ def test_open_records_are_scored(spark):
                   .selectExpr("*", "CAST(NULL AS DATE) AS departure_date").select(*schemas.FACT_IMMIGRATION.names))
     rows = risk.score_open_records(closed.unionByName(still_here)).collect()
     assert len(rows) == 10 and all(0.0 <= r.overstay_risk <= 1.0 for r in rows)
+
+
+def test_facts_are_derived_once_to_learn_from_and_to_score(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def count(visa):
+        derived.add(1)
+        return visa
+
+    facts = made_up_facts(spark, 200, 5).withColumn("visa_type", F.udf(count, "string").asNondeterministic()("visa_type"))
+    risk.score_open_records(facts).collect()
+    assert derived.value == 200
