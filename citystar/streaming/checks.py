@@ -33,7 +33,7 @@ def append_checked(wh: Warehouse, state: LoadState, batch: DataFrame, label: str
         raise ValueError(f"folders up to {last['folder_date']} are checked already")
     facts = state.load.facts(landed.drop("folder_date"), wh).withColumn("folder_date", folder_date(F.col("batch_path")))
     state.write_staged(label, facts.select(*state.looked_up_schema.names))
-    staged = wh.spark.read.schema(state.staged_schema).parquet(state.path("staged", label))
+    staged = state.written("staged", label, state.staged_schema)
 
     keyed = staged.where(F.col("record_id").isNotNull())
     by_folder = keyed.groupBy("record_id", "key_month", "folder_date").agg(F.count(F.lit(1)).alias("n"))

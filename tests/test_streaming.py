@@ -288,3 +288,17 @@ def test_stored_ids_are_found_without_shuffling_the_facts(spark):
     assert sorted(r[0] or "" for r in loads.not_stored(facts, facts, history, once=True).collect()) == ["", "d", "d"]
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_record_ids_are_derived_instead_of_kept_with_decisions(spark, world, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    wh, progress = fresh(spark, world, scratch)
+    state = loads.LoadState(spark, progress, loads.IMMIGRATION)
+    loads.store_batch(wh, state, Inputs(spark, world).raw.immigration_records(), "all")
+    kept = [file for part in ("facts", "staged") for file in glob.glob(f"{state.root}/{part}/**/*.parquet", recursive=True)]
+    assert kept and all("record_id" not in pq.read_schema(file).names for file in kept)
+    ids = lambda df: sorted(row["record_id"] for row in df.select("record_id").collect())
+    assert ids(state.staged()) == ids(wh.read("fact_immigration")) != []
