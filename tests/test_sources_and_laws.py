@@ -93,3 +93,28 @@ def test_only_keys_delivered_again_are_joined_to_the_facts(spark):
         str(r) for r in [("a", "2016-07-01"), ("a", "2016-07-01"), ("b", "2016-07-03"), (None, "2016-07-02")])
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_many_small_partitions_are_written_by_several_tasks(spark, scratch):
+    import glob
+    import os
+
+    wh = Warehouse(spark, scratch)
+    rows = spark.range(40).selectExpr("id AS city_id", "'White' AS race")
+    schema = TABLES["fact_races"].schema
+    wh.replace("fact_races", rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]))
+    files = glob.glob(f"{wh.path('fact_races')}/*/*.parquet")
+    assert len(files) == 40 and len({os.path.basename(file)[:10] for file in files}) > 1
+    assert wh.read("fact_races").count() == 40
+
+
+def test_tables_are_listed_only_when_needed(spark, scratch, monkeypatch):
+    from citystar.plans import build
+
+    wh, listed, read = Warehouse(spark, scratch), [], Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda self, name: listed.append(name) or read(self, name))
+    monkeypatch.setattr(Warehouse, "exists", lambda self, name: listed.append(name))
+    assert wh.read_or_empty("visa_type").count() == 0
+    build.store_table(wh, "visa_type", spark.createDataFrame([(1, "Business")], TABLES["visa_type"].schema), may_be_empty=True)
+    assert listed == ["visa_type"]
+    assert wh.read_or_empty("visa_type").count() == 1 and len(listed) == 2
